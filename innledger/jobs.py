@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW
-from innledger.functions.calendar import day_spine, latest_fiscal_start, stand_in_bs_months
+from innledger.functions.calendar import latest_fiscal_start, stand_in_bs_months
 from innledger.functions.expressions import day_of
-from innledger.operators import calendar_ops, occupancy, revenue
+from innledger.operators import calendar_ops, ledger, occupancy, revenue
+from innledger.plans import finance
 from innledger.sources.tables import HotelTables
 
 W = DEFAULT_WINDOW
@@ -157,4 +158,88 @@ def audit_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occupancy.audit_snapshot(spark, _tables(spark, tables_dir).night_audit, W)
 
 
-__all__ = [n for n in dir() if n.endswith("_job")] + ["day_spine"]
+
+
+# ---- ledger --------------------------------------------------------------------------------
+
+
+def _gl_activity(t: HotelTables) -> DataFrame:
+    lo, hi = _pnl_range()
+    return ledger.gl_activity(t.gl_lines, t.accounts, t.store_transactions, t.journal_vouchers, lo, hi)
+
+
+def gl_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _gl_activity(_tables(spark, tables_dir))
+
+
+def expense_tree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.expense_tree(_tables(spark, tables_dir).accounts)
+
+
+def classify_expenses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return ledger.classify_expenses(_gl_activity(t), ledger.expense_categories(t.accounts, SITE)).orderBy("code")
+
+
+def income_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.income_split(_gl_activity(_tables(spark, tables_dir)), SITE).orderBy("code")
+
+
+def profit_and_loss_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return finance.profit_and_loss(spark, _tables(spark, tables_dir), W.as_of, site=SITE)
+
+
+def fiscal_year_profit_and_loss_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return finance.fiscal_year_profit_and_loss(spark, _tables(spark, tables_dir), W.date_from, W.date_to, SITE)
+
+
+def account_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return ledger.account_balance(t.gl_lines, t.accounts)
+
+
+def _cash_balances(t: HotelTables) -> DataFrame:
+    lo, hi = _pnl_range()
+    return ledger.cash_account_balances(t.gl_lines, t.accounts, t.store_transactions, t.journal_vouchers, lo, hi)
+
+
+def cash_account_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cash_balances(_tables(spark, tables_dir))
+
+
+def sub_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.sub_accounts(_tables(spark, tables_dir).accounts, SITE.main_cash_account)
+
+
+def cash_parent_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.cash_parent_totals(spark, _cash_balances(_tables(spark, tables_dir)), SITE.expected_cash)
+
+
+def cash_account_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return finance.cash_account_report(spark, _tables(spark, tables_dir), W.as_of, SITE)
+
+
+def transactions_by_ref_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lo, hi = _pnl_range()
+    return ledger.transactions_by_ref(_tables(spark, tables_dir).store_transactions, lo, hi)
+
+
+def gl_by_account_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    lo, hi = _pnl_range()
+    return ledger.gl_by_account_type(t.gl_lines, t.accounts, t.store_transactions, lo, hi)
+
+
+def voucher_prefixes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    lo, hi = _pnl_range()
+    return ledger.voucher_prefixes(t.gl_lines, t.store_transactions, lo, hi)
+
+
+def voucher_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.voucher_sample(_tables(spark, tables_dir).raw("gl_lines"), "Iss", 5)
+
+
+def ledger_diagnostics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lo, hi = _pnl_range()
+    return finance.ledger_diagnostics(_tables(spark, tables_dir), lo, hi)

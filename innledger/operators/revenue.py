@@ -15,9 +15,10 @@ projections that keep whole-stage codegen end to end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, Site
@@ -289,19 +290,22 @@ def recent_bills(
     ).orderBy(F.col("bill_ts").desc(), F.col("bill_no").desc())
 
 
-def revenue_by_code(
-    bills: DataFrame, date_from: date, date_to: date, site: Site = DEFAULT_SITE
+def revenue_by_code_periods(
+    bills: DataFrame, date_from: date, date_to: date, period: Callable[[Column], Column] | None = None,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Revenue total, tariff and plan per bill code, without the non-revenue codes.
+    """Revenue total, tariff and plan per (period, bill code), without the non-revenue codes.
 
-    A NULL or blank code is renamed MIS before grouping, so it adds to the real MIS group.
+    `period(day)` names the period of a posting day (by default one period, date_from). A NULL or
+    blank code is renamed MIS before grouping, so it adds to the real MIS group.
     """
     rows = _posting_range(bills, date_from, date_to).withColumn(
         "code", F.coalesce(nonblank("code"), F.lit("MIS"))
     ).filter(~F.col("code").isin(*site.non_revenue_codes))
+    p = period(F.col("day")) if period else F.lit(date_from)
     rc = F.col("code") == "RC"
     factor = F.when(is_foreign("currency", site.home_currency), rate_or_one()).otherwise(F.lit(1))
-    agg = rows.groupBy("code").agg(
+    agg = rows.groupBy(p.alias("period"), "code").agg(
         F.sum(F.when(rc, (amt("room_charge") * factor).cast("decimal(29,6)"))).alias("_tariff"),
         F.sum(F.when(rc, (amt("plan_amount") * factor).cast("decimal(29,6)"))).alias("_plan"),
         F.sum(F.when(~rc, amt("total"))).alias("_total"),
@@ -310,8 +314,15 @@ def revenue_by_code(
     plan = F.coalesce(F.col("_plan"), F.lit(0))
     total = F.when(F.col("code") == "RC", tariff + plan).otherwise(F.coalesce(F.col("_total"), F.lit(0)))
     return agg.select(
-        "code", money2(total).alias("total"), money2(tariff).alias("tariff"), money2(plan).alias("plan")
-    ).orderBy("code")
+        "period", "code", money2(total).alias("total"), money2(tariff).alias("tariff"), money2(plan).alias("plan")
+    )
+
+
+def revenue_by_code(
+    bills: DataFrame, date_from: date, date_to: date, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Revenue total, tariff and plan per bill code over [date_from, date_to] for profit and loss."""
+    return revenue_by_code_periods(bills, date_from, date_to, None, site).drop("period").orderBy("code")
 
 
 # Department of each revenue code in the profit-and-loss fold; any other code is 'other'.
@@ -340,7 +351,8 @@ def revenue_by_department(by_code: DataFrame) -> DataFrame:
     def s(cond, c="total"):
         return F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0)).cast(SUM_MONEY)
 
-    agg = by_code.agg(
+    keys = [c for c in ("period",) if c in by_code.columns]
+    agg = by_code.groupBy(*keys).agg(
         s(rc, "tariff").alias("room_tariff"),
         s(rc, "plan").alias("room_plan"),
         s(rc).alias("room"),
@@ -348,5 +360,5 @@ def revenue_by_department(by_code: DataFrame) -> DataFrame:
     )
     total = sum((F.col(d) for d in PNL_DEPARTMENTS), F.col("room"))
     return agg.select(
-        "room_tariff", "room_plan", "room", *PNL_DEPARTMENTS, total.cast(SUM_MONEY).alias("total")
+        *keys, "room_tariff", "room_plan", "room", *PNL_DEPARTMENTS, total.cast(SUM_MONEY).alias("total")
     )
