@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW
 from innledger.functions.calendar import latest_fiscal_start, stand_in_bs_months
 from innledger.functions.expressions import day_of
-from innledger.operators import calendar_ops, ledger, occupancy, revenue
+from innledger.operators import calendar_ops, folio, frontdesk, ledger, occupancy, revenue, search
 from innledger.plans import finance
+from innledger.session import work_dir
 from innledger.sources.tables import HotelTables
 
 W = DEFAULT_WINDOW
@@ -243,3 +244,78 @@ def voucher_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_diagnostics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lo, hi = _pnl_range()
     return finance.ledger_diagnostics(_tables(spark, tables_dir), lo, hi)
+
+
+# ---- front desk ----------------------------------------------------------------------------
+
+SEARCH_TEXT = "ka"
+SEARCH_K = 6
+
+
+def rack_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frontdesk.rack_counts(_tables(spark, tables_dir).rooms)
+
+
+def room_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return frontdesk.room_grid(t.rooms, t.guests, W.as_of)
+
+
+def room_grid_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return frontdesk.room_grid_summary(frontdesk.room_grid(t.rooms, t.guests, W.as_of))
+
+
+def room_rack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return frontdesk.room_rack(t.rooms, t.guests, t.stays, t.reservations, t.bills, W.as_of)
+
+
+def inhouse_guests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return frontdesk.inhouse_guests(t.guests, t.rooms, t.reservations)
+
+
+def reservation_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return frontdesk.reservation_list(t.stays, t.reservations, t.rooms, "upcoming", W.as_of, 30)
+
+
+def open_movements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return frontdesk.open_movements(spark, t.stays, t.reservations, W)
+
+
+def expected_movements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frontdesk.expected_movements(spark, _tables(spark, tables_dir).stays, W)
+
+
+def search_guests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.search_guests(_tables(spark, tables_dir).guests, SEARCH_TEXT, SEARCH_K)
+
+
+def search_bills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.search_bills(_tables(spark, tables_dir).bills, SEARCH_TEXT, SEARCH_K)
+
+
+def search_room_nights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return search.search_room_nights(t.bill_nights, t.guests, t.reservations, SEARCH_TEXT, SEARCH_K)
+
+
+def global_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return search.global_search(t.guests, t.bills, t.bill_nights, t.reservations, SEARCH_TEXT, SEARCH_K)
+
+
+def master_folio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return folio.master_folio(t.master_bills, t.bills, t.bill_nights).orderBy("master_bill_id", "line_no")
+
+
+def report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folio documents, also written as JSON-lines files under the shared work folder."""
+    t = _tables(spark, tables_dir)
+    docs = folio.folio_documents(folio.master_folio(t.master_bills, t.bills, t.bill_nights))
+    folio.write_json_lines(docs, work_dir(spark, "folio_documents"))
+    return docs.orderBy("master_bill_id")
