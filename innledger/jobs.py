@@ -15,7 +15,7 @@ from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW
 from innledger.functions.calendar import latest_fiscal_start, stand_in_bs_months
 from innledger.functions.expressions import day_of
 from innledger.operators import calendar_ops, folio, frontdesk, ledger, occupancy, revenue, search
-from innledger.plans import finance
+from innledger.plans import finance, reports
 from innledger.session import work_dir
 from innledger.sources.tables import HotelTables
 
@@ -83,9 +83,7 @@ def revenue_by_department_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def cash_received_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from innledger.plans.reports import cash_received
-
-    return cash_received(spark, _tables(spark, tables_dir).bills, _months(spark), W)
+    return reports.cash_received(spark, _tables(spark, tables_dir).bills, _months(spark), W, SITE)
 
 
 # ---- calendar ------------------------------------------------------------------------------
@@ -319,3 +317,26 @@ def report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = folio.folio_documents(folio.master_folio(t.master_bills, t.bills, t.bill_nights))
     folio.write_json_lines(docs, work_dir(spark, "folio_documents"))
     return docs.orderBy("master_bill_id")
+
+
+# ---- composite daily reports ---------------------------------------------------------------
+
+
+def daily_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_dashboard(spark, _tables(spark, tables_dir), _months(spark), W, SITE)
+
+
+def occupancy_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.occupancy_report(spark, _tables(spark, tables_dir), _months(spark), W, SITE)
+
+
+def daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_stats(spark, _tables(spark, tables_dir), W, SITE)
+
+
+def daily_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_digest(spark, _tables(spark, tables_dir), _months(spark), "Daily Report", W, SITE)
+
+
+def bs_month_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.bs_month_summary(spark, _tables(spark, tables_dir).bills, _months(spark), W, SITE)

@@ -16,7 +16,7 @@ from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, Site
 from innledger.functions.calendar import day_spine
 from innledger.functions.expressions import day_of, pct_half_even
 from innledger.operators.calendar_ops import reporting_periods
-from innledger.operators.daily import daily_bill_measures, dense, prefix_sums, range_sums, with_previous
+from innledger.operators.daily import dense, measures_from, prefix_sums, range_sums, with_previous
 
 # How far before the first reported day a fiscal-year period can start.
 FISCAL_LOOKBACK = timedelta(days=370)
@@ -42,12 +42,12 @@ def uncancelled_stays(stays: DataFrame) -> DataFrame:
 
 def daily_occupancy(
     spark: SparkSession, bills: DataFrame, rooms: DataFrame,
-    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE, daily: DataFrame | None = None,
 ) -> DataFrame:
     """Daily live room-charge rows, as a percent of capacity, with the previous day's counts."""
     lo = window.date_from - timedelta(days=1)
     cols = ["rc_rows", "rc_rooms"]
-    daily = dense(spark, daily_bill_measures(bills, lo, window.date_to, cols, site), lo, window.date_to, cols)
+    daily = measures_from(spark, daily, bills, lo, window.date_to, cols, site)
     out = with_one_row(with_previous(daily, cols), room_capacity(rooms, site))
     return out.filter(F.col("day") >= F.lit(window.date_from)).select(
         "day",
@@ -102,13 +102,13 @@ def daily_checkouts(spark: SparkSession, stays: DataFrame, window: ReportWindow
 
 def occupancy_to_date(
     spark: SparkSession, bills: DataFrame, months: DataFrame,
-    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE, daily: DataFrame | None = None,
 ) -> DataFrame:
     """Month-to-date and fiscal-year-to-date room nights against site capacity, end frozen at as_of."""
     lo = window.date_from - FISCAL_LOOKBACK
     hi = max(window.date_to, window.as_of)
     periods = reporting_periods(day_spine(spark, window.date_from, window.date_to), months, window.as_of)
-    daily = dense(spark, daily_bill_measures(bills, lo, hi, ["rc_rooms"], site), lo, hi, ["rc_rooms"])
+    daily = measures_from(spark, daily, bills, lo, hi, ["rc_rooms"], site)
     sums = prefix_sums(daily, ["rc_rooms"])
     r = range_sums(periods, "mtd_start", "mtd_end", sums, ["rc_rooms"], "mtd_")
     r = range_sums(r, "fy_start", "fy_end", sums, ["rc_rooms"], "fy_")
@@ -127,7 +127,7 @@ def occupancy_to_date(
 
 def range_occupancy(
     spark: SparkSession, bills: DataFrame, rooms: DataFrame, periods: DataFrame,
-    lo: date, hi: date, site: Site = DEFAULT_SITE,
+    lo: date, hi: date, site: Site = DEFAULT_SITE, daily: DataFrame | None = None,
 ) -> DataFrame:
     """Room nights, available nights and percent for arbitrary periods.
 
@@ -135,7 +135,7 @@ def range_occupancy(
     room-table capacity. [lo, hi] must cover every valid period. A missing or invalid start gives 0
     in every measure; missing_days is always 0.
     """
-    daily = dense(spark, daily_bill_measures(bills, lo, hi, ["rc_rows"], site), lo, hi, ["rc_rows"])
+    daily = measures_from(spark, daily, bills, lo, hi, ["rc_rows"], site)
     sums = prefix_sums(daily, ["rc_rows"])
     p = periods.withColumn("_start", F.try_to_date(F.col("start"), "yyyy-MM-dd"))
     r = with_one_row(range_sums(p, "_start", "end", sums, ["rc_rows"], "occ_"), room_capacity(rooms, site))

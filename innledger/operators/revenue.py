@@ -36,23 +36,17 @@ from innledger.functions.expressions import (
     shown_rate,
     whole,
 )
-from innledger.operators.daily import (
-    bill_measure_columns,
-    daily_bill_measures,
-    dense,
-    live_bills_between,
-    with_previous,
-)
+from innledger.operators.daily import bill_measure_columns, live_bills_between, measures_from, with_previous
 
 DEPARTMENTS = ["room", "meal_plan", "food", "beverage", "spa", "laundry", "misc"]
 
 
 def department_revenue_exact(
-    spark: SparkSession, bills: DataFrame, lo: date, hi: date, site: Site = DEFAULT_SITE
+    spark: SparkSession, bills: DataFrame, lo: date, hi: date, site: Site = DEFAULT_SITE,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Exact (unrounded) dashboard-policy department measures for every day in [lo, hi]."""
-    daily = daily_bill_measures(bills, lo, hi, DEPARTMENTS, site)
-    return dense(spark, daily, lo, hi, DEPARTMENTS)
+    return measures_from(spark, daily, bills, lo, hi, DEPARTMENTS, site)
 
 
 def department_revenue(
@@ -79,14 +73,15 @@ STATEMENT_LINES = [
 
 
 def revenue_statement(
-    spark: SparkSession, bills: DataFrame, window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE
+    spark: SparkSession, bills: DataFrame, window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Ten statement lines per day with today, yesterday, change and a subtotal flag.
 
     Subtotals add the exact lines; Total adds the seven rounded non-subtotal lines.
     """
     lo = window.date_from - timedelta(days=1)
-    exact = department_revenue_exact(spark, bills, lo, window.date_to, site)
+    exact = department_revenue_exact(spark, bills, lo, window.date_to, site, daily)
     both = with_previous(exact, DEPARTMENTS, "y_").filter(F.col("day") >= F.lit(window.date_from))
 
     def value(src: str, prefix: str):
@@ -124,14 +119,12 @@ def revenue_statement(
 
 
 def stats_revenue(
-    spark: SparkSession, bills: DataFrame, window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE
+    spark: SparkSession, bills: DataFrame, window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Daily revenue of the statistics page in whole units; room figures always converted."""
     names = ["stats_room", "stats_plan", "food", "beverage", "spa", "laundry", "minibar", "cash"]
-    daily = dense(
-        spark, daily_bill_measures(bills, window.date_from, window.date_to, names, site),
-        window.date_from, window.date_to, names,
-    )
+    daily = measures_from(spark, daily, bills, window.date_from, window.date_to, names, site)
     total = sum(
         (F.col(c) for c in ["stats_plan", "food", "beverage", "spa", "laundry", "minibar"]),
         F.col("stats_room"),
@@ -171,11 +164,6 @@ def revenue_overview(
     )
 
 
-def cash_daily_exact(spark: SparkSession, bills: DataFrame, lo: date, hi: date) -> DataFrame:
-    """Exact cash received per day for every day in [lo, hi]."""
-    return dense(spark, daily_bill_measures(bills, lo, hi, ["cash"]), lo, hi, ["cash"])
-
-
 def _posting_range(bills: DataFrame, date_from: date, date_to: date) -> DataFrame:
     return live_bills_between(bills, date_from, date_to)
 

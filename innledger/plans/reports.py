@@ -1,41 +1,231 @@
-"""Composite daily reports: each joins several per-day operators on the day spine.
+"""Composite daily reports: each joins several per-day operators on the day.
 
-Every per-day input is itself a small table (one row per day), so the joins here are between
-day-sized tables; the large scans happen once inside the operators.
+A composite scans `bills` once: `all_daily_measures` aggregates every per-day measure in one pass
+and caches the result (one row per day), and each part reads from it. The other inputs (stays,
+rooms, audit) are reduced to per-day tables first, so every join here is between day-sized tables.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, Site
-from innledger.functions.calendar import day_spine
-from innledger.operators.calendar_ops import reporting_periods
-from innledger.operators.daily import daily_bill_measures, dense, prefix_sums, range_sums, with_previous
-from innledger.operators.occupancy import FISCAL_LOOKBACK
+from innledger.functions.calendar import bs_days, bs_month_name, day_spine
+from innledger.functions.expressions import SUM_MONEY, money2, pct_half_even, whole
+from innledger.operators import frontdesk, occupancy, revenue
+from innledger.operators.calendar_ops import reporting_periods, with_bs_date
+from innledger.operators.daily import all_daily_measures, measures_from, prefix_sums, range_sums, with_previous
+from innledger.sources.tables import HotelTables
 
 
 def cash_received(
     spark: SparkSession, bills: DataFrame, months: DataFrame,
-    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE, daily: DataFrame | None = None,
 ) -> DataFrame:
-    """Daily, previous-day and BS month-to-date cash (payment mode 1, any code, no conversion)."""
+    """Daily, previous-day and BS month-to-date cash (payment mode 1, any code, no conversion).
+
+    Month-to-date runs from the BS month start to the day, or to as_of inside as_of's BS month.
+    """
     lo = window.date_from - timedelta(days=40)
     hi = max(window.date_to, window.as_of)
-    daily = dense(spark, daily_bill_measures(bills, lo, hi, ["cash"], site), lo, hi, ["cash"])
-    sums = prefix_sums(daily, ["cash"])
+    cash = measures_from(spark, daily, bills, lo, hi, ["cash"], site)
+    sums = prefix_sums(cash, ["cash"])
     periods = reporting_periods(day_spine(spark, window.date_from, window.date_to), months, window.as_of)
     mtd = range_sums(periods.select("day", "mtd_start", "mtd_end"), "mtd_start", "mtd_end", sums, ["cash"], "mtd_")
-    out = with_previous(daily, ["cash"]).join(mtd.select("day", "mtd_cash"), "day")
+    out = with_previous(cash, ["cash"]).join(mtd.select("day", "mtd_cash"), "day")
     return out.select(
         "day",
-        F.col("cash").cast("decimal(38,2)").alias("cash"),
-        F.col("prev_cash").cast("decimal(38,2)").alias("prev_cash"),
-        F.coalesce(F.col("mtd_cash"), F.lit(0)).cast("decimal(38,2)").alias("mtd_cash"),
+        F.col("cash").cast(SUM_MONEY).alias("cash"),
+        F.col("prev_cash").cast(SUM_MONEY).alias("prev_cash"),
+        F.coalesce(F.col("mtd_cash"), F.lit(0)).cast(SUM_MONEY).alias("mtd_cash"),
+    ).orderBy("day")
+
+
+def _wide_daily(spark: SparkSession, bills: DataFrame, window: ReportWindow, site: Site) -> DataFrame:
+    lo = window.date_from - occupancy.FISCAL_LOOKBACK
+    hi = max(window.date_to, window.as_of)
+    return all_daily_measures(spark, bills, lo, hi, site)
+
+
+def daily_dashboard(
+    spark: SparkSession, t: HotelTables, months: DataFrame,
+    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """The operations dashboard for every day: dates, rack, arrivals, occupancy, audit, revenue and cash.
+
+    The rack is the room table's current state, the same on every day.
+    """
+    daily = _wide_daily(spark, t.bills, window, site)
+    spine = day_spine(spark, window.date_from, window.date_to)
+    labels = with_bs_date(spine, "day", months).select("day", "bs_label")
+    rack = frontdesk.rack_counts(t.rooms).select("occupied", "vacant", "dirty", "ooo")
+    moves = frontdesk.open_movements(spark, t.stays, t.reservations, window).select("day", "arrivals")
+    occ = occupancy.daily_occupancy(spark, t.bills, t.rooms, window, site, daily).select(
+        "day", F.col("rc_rooms").alias("room_nights"), F.col("pct_rooms").alias("occupancy_pct"),
+        F.col("prev_rc_rooms").alias("prev_room_nights"),
+    )
+    otd = occupancy.occupancy_to_date(spark, t.bills, months, window, site, daily).select("day", "mtd_pct", "fy_pct")
+    audit = occupancy.audit_snapshot(spark, t.night_audit, window)
+    total = revenue.revenue_statement(spark, t.bills, window, site, daily).filter(F.col("line_no") == 10).select(
+        "day", F.col("today").alias("revenue_today"), F.col("yesterday").alias("revenue_yesterday")
+    )
+    cash = cash_received(spark, t.bills, months, window, site, daily).select(
+        "day", whole(F.col("cash")).alias("cash"), whole(F.col("mtd_cash")).alias("mtd_cash")
+    )
+    j = occupancy.with_one_row(spine, rack)
+    for part in (labels, moves, occ, otd, audit, total, cash):
+        j = j.join(part, "day", "left")
+    return j.select(
+        "day",
+        F.date_format("day", "EEEE, MMMM dd, yyyy").alias("day_label"),
+        "bs_label",
+        (F.col("day") == F.lit(window.as_of)).alias("is_today"),
+        "occupied", "vacant", "dirty", "ooo",
+        "arrivals", "room_nights", "occupancy_pct", "prev_room_nights", "mtd_pct", "fy_pct",
+        "checkins", "guests", "prev_guests", "prev_rooms",
+        "revenue_today", "revenue_yesterday", "cash", "mtd_cash",
+    ).orderBy("day")
+
+
+def occupancy_report(
+    spark: SparkSession, t: HotelTables, months: DataFrame,
+    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """Daily occupancy report: rooms, pax, checkouts and cash for the day and the day before, with
+    month- and fiscal-year-to-day figures counted against the room table."""
+    daily = _wide_daily(spark, t.bills, window, site)
+    occ = occupancy.daily_occupancy(spark, t.bills, t.rooms, window, site, daily).select(
+        "day", F.col("rc_rows").alias("rooms"), F.col("prev_rc_rows").alias("prev_rooms"), F.col("pct_rows").alias("pct")
+    )
+    wider = ReportWindow(window.date_from - timedelta(days=1), window.date_to, window.as_of)
+    pax = with_previous(occupancy.daily_pax(spark, t.stays, wider).select("day", "pax"), ["pax"])
+    outs = with_previous(occupancy.daily_checkouts(spark, t.stays, wider), ["checkouts"])
+    cash = cash_received(spark, t.bills, months, window, site, daily).select("day", "cash", "prev_cash")
+    per = reporting_periods(day_spine(spark, window.date_from, window.date_to), months, window.as_of)
+    periods = per.select(
+        "day", F.lit("mtd").alias("period"), F.date_format("mtd_start", "yyyy-MM-dd").alias("start"),
+        F.col("day").alias("end"),
+    ).unionByName(
+        per.select(
+            "day", F.lit("fy").alias("period"), F.date_format("fy_start", "yyyy-MM-dd").alias("start"),
+            F.col("day").alias("end"),
+        )
+    )
+    lo = window.date_from - occupancy.FISCAL_LOOKBACK
+    ro = occupancy.range_occupancy(spark, t.bills, t.rooms, periods, lo, window.date_to, site, daily)
+    mtd = ro.filter(F.col("period") == "mtd").select(
+        "day", F.col("occupied_rn").alias("mtd_rn"), F.col("total_rn").alias("mtd_total"), F.col("pct").alias("mtd_pct")
+    )
+    fy = ro.filter(F.col("period") == "fy").select(
+        "day", F.col("occupied_rn").alias("fy_rn"), F.col("total_rn").alias("fy_total"), F.col("pct").alias("fy_pct")
+    )
+    j = occ
+    for part in (pax, outs, cash, mtd, fy):
+        j = j.join(part, "day", "left")
+    return j.select(
+        "day", "rooms", "prev_rooms", "pct", "pax", "prev_pax", "checkouts", "prev_checkouts",
+        "cash", "prev_cash", "mtd_rn", "mtd_total", "mtd_pct", "fy_rn", "fy_total", "fy_pct",
     ).orderBy("day")
 
 
-__all__ = ["cash_received", "FISCAL_LOOKBACK"]
+def daily_stats(
+    spark: SparkSession, t: HotelTables, window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The statistics page per day: current rack and live occupancy, expected movements, last
+    night's audit and whole-unit revenue."""
+    spine = day_spine(spark, window.date_from, window.date_to)
+    rack = frontdesk.rack_counts(t.rooms)
+    live = occupancy.live_occupancy(t.rooms, site).select(
+        F.col("rooms").alias("inhouse_rooms"), F.col("pax").alias("inhouse_pax"), F.col("pct").alias("inhouse_pct")
+    )
+    moves = frontdesk.expected_movements(spark, t.stays, window)
+    audit = occupancy.audit_snapshot(spark, t.night_audit, window).select("day", "prev_rooms", "prev_guests")
+    rev = revenue.stats_revenue(spark, t.bills, window, site)
+    j = occupancy.with_one_row(occupancy.with_one_row(spine, rack), live)
+    for part in (moves, audit, rev):
+        j = j.join(part, "day", "left")
+    return j.select(
+        "day", "occupied", "vacant", "dirty", "ooo", "inspect", "departure", "houseuse",
+        "expected_arrivals", "departures", "inhouse_rooms", "inhouse_pax", "inhouse_pct",
+        "prev_rooms", "prev_guests",
+        "room", "plan", "food", "beverage", "spa", "laundry", "minibar", "total", "cash",
+    ).orderBy("day")
+
+
+def _grouped(c: Column) -> Column:
+    return F.format_number(c, 0)
+
+
+def daily_digest(
+    spark: SparkSession, t: HotelTables, months: DataFrame, title: str = "Daily Report",
+    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """The morning digest for every day: occupancy, pax, checkouts, overview revenue and cash, as
+    figures and as a message text with grouped whole amounts."""
+    names = ["rc_rows", "ov_room", "ov_spa", "ov_restaurant", "cash"]
+    d = measures_from(spark, None, t.bills, window.date_from, window.date_to, names, site)
+    d = occupancy.with_one_row(d, occupancy.room_capacity(t.rooms, site))
+    pax = occupancy.daily_pax(spark, t.stays, window).select("day", "pax")
+    outs = occupancy.daily_checkouts(spark, t.stays, window)
+    bs = with_bs_date(day_spine(spark, window.date_from, window.date_to), "day", months).select("day", "bs_label")
+    j = d.join(pax, "day", "left").join(outs, "day", "left").join(bs, "day", "left")
+    fig = j.select(
+        "day",
+        F.col("rc_rows").alias("rooms"),
+        F.col("capacity").alias("total_rooms"),
+        pct_half_even(F.col("rc_rows"), F.col("capacity")).alias("pct"),
+        "pax",
+        "checkouts",
+        whole(F.col("ov_room")).alias("room_rev"),
+        whole(F.col("ov_spa")).alias("spa_rev"),
+        whole(F.col("ov_restaurant")).alias("fb_rev"),
+        whole(F.col("ov_room") + F.col("ov_spa") + F.col("ov_restaurant")).alias("total_rev"),
+        whole(F.col("cash")).alias("cash"),
+        "bs_label",
+    )
+    message = F.concat_ws(
+        "\n",
+        F.concat(F.lit(title + " - "), F.date_format("day", "dd MMM yyyy"), F.lit(" ("),
+                 F.coalesce(F.col("bs_label"), F.lit("")), F.lit(")")),
+        F.concat(F.lit("Occupancy: "), F.col("pct").cast("string"), F.lit("% ("),
+                 F.col("rooms").cast("string"), F.lit("/"), F.col("total_rooms").cast("string"), F.lit(" rooms)")),
+        F.concat(F.lit("Pax: "), F.col("pax").cast("string"), F.lit("  Checkouts: "), F.col("checkouts").cast("string")),
+        F.concat(F.lit("Room revenue: "), _grouped(F.col("room_rev"))),
+        F.concat(F.lit("Spa revenue: "), _grouped(F.col("spa_rev"))),
+        F.concat(F.lit("F&B revenue: "), _grouped(F.col("fb_rev"))),
+        F.concat(F.lit("Total revenue: "), _grouped(F.col("total_rev"))),
+        F.concat(F.lit("Cash received: "), _grouped(F.col("cash"))),
+    )
+    return fig.select(
+        "day", "rooms", "total_rooms", "pct", "pax", "checkouts", "room_rev", "spa_rev", "fb_rev",
+        "total_rev", "cash", message.alias("message"),
+    ).orderBy("day")
+
+
+def bs_month_summary(
+    spark: SparkSession, bills: DataFrame, months: DataFrame,
+    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """Per BS month over the whole window in one pass: room nights, occupancy, department revenue
+    and cash. Months at the window's edges count only their days inside it."""
+    names = ["rc_rooms", *revenue.DEPARTMENTS, "cash"]
+    d = measures_from(spark, None, bills, window.date_from, window.date_to, names, site)
+    cal = F.broadcast(bs_days(months).select("day", "bs_year", "bs_month"))
+    j = d.join(cal, "day")
+    agg = j.groupBy("bs_year", "bs_month").agg(
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("rc_rooms").cast("long").alias("room_nights"),
+        *[F.sum(c).alias(c) for c in revenue.DEPARTMENTS],
+        F.sum("cash").alias("cash"),
+    )
+    available = (F.lit(site.capacity) * F.col("days")).cast("long")
+    return agg.select(
+        "bs_year", "bs_month", bs_month_name(F.col("bs_month")).alias("bs_month_name"), "days", "room_nights",
+        available.alias("available"), pct_half_even(F.col("room_nights"), available).alias("pct"),
+        *[money2(F.col(c)).alias(c) for c in revenue.DEPARTMENTS],
+        F.col("cash").cast(SUM_MONEY).alias("cash"),
+    ).orderBy("bs_year", "bs_month")
+
