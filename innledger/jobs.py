@@ -6,6 +6,7 @@ Every job takes `(spark, tables_dir)` and returns a DataFrame; nothing is collec
 
 from __future__ import annotations
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from innledger.functions.expressions import day_of
 from innledger.operators import calendar_ops, folio, frontdesk, ledger, occupancy, revenue, search
 from innledger.plans import finance, reports
 from innledger.session import work_dir
-from innledger.sources.tables import HotelTables
+from innledger.functions.conform import clean_code
+from innledger.sources import snapshots
+from innledger.sources.tables import HotelTables, read_raw
+from innledger.streaming import live
 
 W = DEFAULT_WINDOW
 SITE = DEFAULT_SITE
@@ -340,3 +344,42 @@ def daily_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bs_month_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.bs_month_summary(spark, _tables(spark, tables_dir).bills, _months(spark), W, SITE)
+
+
+# ---- sources and streams -------------------------------------------------------------------
+
+
+def _run_id(tables_dir: str) -> str:
+    """A stable folder name per input, so a rerun on the same input resumes (and overwrites) rather
+    than starting over."""
+    return hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+
+
+def conform_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.conform_table(spark, tables_dir, "bills")
+
+
+def load_hotel_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "snapshots", _run_id(tables_dir))
+    return snapshots.load_hotel_tables(spark, tables_dir, out)
+
+
+def table_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bills = read_raw(spark, tables_dir, "bills").select("bill_no", "bill_ts", "code", "room_no", "total")
+    return snapshots.table_sample(
+        bills, 5, clean_code("code") == "RC", [F.col("bill_ts").desc(), F.col("bill_no").desc()]
+    )
+
+
+def live_daily_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = work_dir(spark, "live_daily_kpis", _run_id(tables_dir))
+    stream = live.stream_table(spark, tables_dir, "bills")
+    live.run_live_daily_kpis(spark, stream, f"{base}/daily", f"{base}/checkpoint", SITE)
+    return live.read_daily_kpis(spark, f"{base}/daily")
+
+
+def live_room_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = work_dir(spark, "live_room_status", _run_id(tables_dir))
+    stream = live.stream_table(spark, tables_dir, "rooms")
+    live.run_live_room_status(spark, stream, f"{base}/counts", f"{base}/checkpoint")
+    return live.read_rack_counts(spark, f"{base}/counts")

@@ -20,6 +20,7 @@ from innledger.functions.expressions import (
     blank_to_empty,
     day_of,
     is_live,
+    label_map,
     nonblank,
     status_group,
     status_label,
@@ -218,3 +219,66 @@ def expected_movements(spark: SparkSession, stays: DataFrame, window: ReportWind
     """Daily expected arrivals (not checked in) and all departures among uncancelled stays."""
     s = uncancelled_stays(stays)
     return _movements(spark, s, window, "expected_arrivals", F.col("checked_in") == F.lit(False))
+
+
+def room_type_rates(room_types: DataFrame, home_currency: str = "NRS") -> DataFrame:
+    """Room types with single, double and triple rates (NULL gives 0) and currency (NULL gives the
+    home currency), in sequence order.
+
+    room_types has (type_id, seq, name, code, rate_single, rate_double, rate_triple, currency).
+    """
+    return room_types.select(
+        "seq",
+        "type_id",
+        blank_to_empty("name").alias("name"),
+        blank_to_empty("code").alias("code"),
+        amt("rate_single").alias("rate_single"),
+        amt("rate_double").alias("rate_double"),
+        amt("rate_triple").alias("rate_triple"),
+        F.coalesce(nonblank("currency"), F.lit(home_currency)).alias("currency"),
+    ).orderBy("seq", "type_id")
+
+
+# Lost-and-found status codes.
+LOST_FOUND_STATUS = {0: "Found", 1: "Handed Over", 2: "Claimed", 3: "Disposed"}
+
+
+def lost_and_found(items: DataFrame, users: DataFrame) -> DataFrame:
+    """Lost-and-found items with status label and the names of finder and recipient, newest first.
+
+    items has (item_id, location, found_ts, description, status, dept_id, found_by, handed_to);
+    users has (user_id, name). The user table plays two roles, joined twice under two names.
+    """
+    finder = users.select(F.col("user_id").alias("_f_id"), F.col("name").alias("found_by_name"))
+    recipient = users.select(F.col("user_id").alias("_h_id"), F.col("name").alias("handed_to_name"))
+    j = items.join(finder, F.col("found_by") == F.col("_f_id"), "left").join(
+        recipient, F.col("handed_to") == F.col("_h_id"), "left"
+    )
+    return j.select(
+        "item_id",
+        "found_ts",
+        blank_to_empty("location").alias("location"),
+        blank_to_empty("description").alias("description"),
+        "status",
+        label_map(F.col("status"), LOST_FOUND_STATUS, "Unknown").alias("status_label"),
+        blank_to_empty("found_by_name").alias("found_by"),
+        blank_to_empty("handed_to_name").alias("handed_to"),
+    ).orderBy(F.col("found_ts").desc(), F.col("item_id").desc())
+
+
+def active_agents(agents: DataFrame) -> DataFrame:
+    """Travel agents and debtors whose inactive flag is false or NULL, with contacts, credit limit,
+    commission and the two balances, by company."""
+    return agents.filter(~F.coalesce(F.col("is_inactive"), F.lit(False))).select(
+        "agent_id",
+        blank_to_empty("company").alias("company"),
+        blank_to_empty("contact_name").alias("contact_name"),
+        blank_to_empty("code").alias("code"),
+        blank_to_empty("email").alias("email"),
+        blank_to_empty("phone").alias("phone"),
+        blank_to_empty("mobile").alias("mobile"),
+        amt("credit_limit").alias("credit_limit"),
+        F.coalesce(F.col("commission_pct"), F.lit(0).cast("decimal(5,2)")).alias("commission_pct"),
+        amt("fd_balance").alias("fd_balance"),
+        amt("fb_balance").alias("fb_balance"),
+    ).orderBy("company", "agent_id")

@@ -350,3 +350,26 @@ def revenue_by_department(by_code: DataFrame) -> DataFrame:
     return agg.select(
         *keys, "room_tariff", "room_plan", "room", *PNL_DEPARTMENTS, total.cast(SUM_MONEY).alias("total")
     )
+
+
+def dish_report(
+    items: DataFrame, menu: DataFrame, covers: DataFrame, date_from: date, date_to: date, outlet: str = "All"
+) -> DataFrame:
+    """Quantity, average price and amount per dish name and outlet, dated by the cover.
+
+    items (cover_id, menu_id, outlet, quantity, price, amount), menu (menu_id, name) and covers
+    (cover_id, cover_ts). Dishes are grouped by name, not id; the average price is unweighted with
+    NULL as 0; there is no void filter or currency conversion. outlet 'Restaurant' or 'Bar' keeps
+    that outlet's code, any other value all outlets. Largest amount first.
+    """
+    c = covers.filter(
+        (F.col("cover_ts") >= F.lit(date_from.isoformat()).cast("timestamp_ntz"))
+        & (F.col("cover_ts") < F.lit((date_to + timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
+    ).select("cover_id")
+    it = items if outlet not in OUTLETS else items.filter(F.col("outlet") == OUTLETS[outlet])
+    j = it.join(c, "cover_id").join(menu.select("menu_id", F.col("name").alias("dish")), "menu_id")
+    return j.groupBy("dish", "outlet").agg(
+        F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("quantity"),
+        F.avg(amt("price")).cast("decimal(38,2)").alias("avg_price"),
+        F.sum(amt("amount")).cast(SUM_MONEY).alias("amount"),
+    ).orderBy(F.col("amount").desc(), "dish", "outlet")
