@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("innledger.operators", "innledger.plans", "innledger.sources")
+_PACKAGES = ("innledger.operators", "innledger.plans", "innledger.sources", "innledger.streaming")
 
 
 def _load() -> dict[str, str]:
