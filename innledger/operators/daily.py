@@ -120,12 +120,10 @@ def prefix_sums(daily: DataFrame, cols: list[str]) -> DataFrame:
     w = Window.partitionBy("_yr").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     within = yr.select("day", "_yr", *[F.sum(c).over(w).alias("_in_" + c) for c in cols])
     year_totals = yr.groupBy("_yr").agg(*[F.sum(c).alias("_yt_" + c) for c in cols])
-    # Totals of all earlier years per year: a join over the (few) years, not the days.
-    earlier = (
-        year_totals.alias("a")
-        .join(year_totals.alias("b"), F.col("b._yr") < F.col("a._yr"), "left")
-        .groupBy(F.col("a._yr").alias("_yr"))
-        .agg(*[F.coalesce(F.sum(F.col("b._yt_" + c)), F.lit(0)).alias("_off_" + c) for c in cols])
+    # Totals of all earlier years: a running sum over the year totals (one row per year).
+    wy = Window.orderBy("_yr").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = year_totals.select(
+        "_yr", *[F.coalesce(F.sum("_yt_" + c).over(wy), F.lit(0)).alias("_off_" + c) for c in cols]
     )
     return within.join(F.broadcast(earlier), "_yr").select(
         "day", *[(F.col("_in_" + c) + F.col("_off_" + c)).alias("cum_" + c) for c in cols]
