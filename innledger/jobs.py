@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW
-from innledger.functions.calendar import latest_fiscal_start, stand_in_bs_months
+from innledger.functions.calendar import latest_fiscal_start, stand_in_months_covering
 from innledger.functions.expressions import day_of
 from innledger.operators import calendar_ops, folio, frontdesk, ledger, occupancy, revenue, search
 from innledger.plans import finance, reports
@@ -32,8 +32,9 @@ def _tables(spark: SparkSession, tables_dir: str) -> HotelTables:
 
 
 def _months(spark: SparkSession) -> DataFrame:
-    """The BS month table used by the jobs: the synthetic stand-in, built by rule."""
-    return stand_in_bs_months(spark)
+    """The BS month table used by the jobs: the synthetic stand-in, built by rule, for the years
+    the reports can touch (the window, its fiscal-year look-back and the reporting day)."""
+    return stand_in_months_covering(spark, W.date_from - timedelta(days=400), max(W.date_to, W.as_of))
 
 
 def _pnl_range():

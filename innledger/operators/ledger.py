@@ -114,27 +114,32 @@ def expense_categories(accounts: DataFrame, site: Site = DEFAULT_SITE) -> DataFr
     The walk starts at the account's parent and follows parents through expense accounts only:
     a missing or blank parent (or a parent that is not an expense account) gives OTHER, the indirect
     root INDIRECT and the direct root DIRECT. After `max_tree_depth` steps the class is OTHER,
-    which also ends cycles. The chart is a bounded dimension, so the walk is a fixed number of
-    joins against it.
+    which also ends cycles.
+
+    The chart of accounts is a bounded dimension, so its parent links are folded into one map
+    (one row, broadcast to every task) and each account walks it in a single projection with a
+    fixed number of lookups; no per-step join or shuffle.
     """
-    parents = accounts.filter(F.col("type") == "E").select(
-        F.col("code").alias("_k"), blank_to_empty("parent_code").alias("_p")
+    expense = accounts.filter(F.col("type") == "E")
+    links = expense.agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("code"), blank_to_empty("parent_code")))).alias("_links")
     )
-    state = parents.select(F.col("_k").alias("code"), F.col("_k").alias("cur"), F.lit(None).cast("string").alias("category"))
-    for _ in range(site.max_tree_depth):
-        step = state.join(parents, F.col("cur") == F.col("_k"), "left")
-        parent = F.coalesce(F.col("_p"), F.lit(""))
+    start = F.struct(F.col("code").alias("cur"), F.lit(None).cast("string").alias("cat"))
+
+    def step(acc, _):
+        parent = F.coalesce(F.try_element_at(F.col("_links"), acc["cur"]), F.lit(""))
         found = (
             F.when(parent == "", F.lit(OTHER))
             .when(parent == site.indirect_root, F.lit(INDIRECT))
             .when(parent == site.direct_root, F.lit(DIRECT))
         )
-        state = step.select(
-            "code",
-            F.when(F.col("category").isNull(), parent).otherwise(F.col("cur")).alias("cur"),
-            F.coalesce(F.col("category"), found).alias("category"),
-        )
-    return state.select("code", F.coalesce(F.col("category"), F.lit(OTHER)).alias("category"))
+        return F.when(acc["cat"].isNull(), F.struct(parent.alias("cur"), found.alias("cat"))).otherwise(acc)
+
+    walked = F.aggregate(F.sequence(F.lit(1), F.lit(site.max_tree_depth)), start, step)
+    j = expense.select("code").withColumn("_one", F.lit(1)).join(
+        F.broadcast(links.withColumn("_one", F.lit(1))), "_one"
+    )
+    return j.select("code", F.coalesce(walked["cat"], F.lit(OTHER)).alias("category"))
 
 
 def classify_expenses(activity: DataFrame, categories: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ reports prune months. Rerunning on the same input leaves the same snapshots.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +34,8 @@ def _suspect(df: DataFrame) -> Column:
 
 
 def load_hotel_tables(
-    spark: SparkSession, source_dir: str, snapshot_dir: str, names: list[str] | None = None
+    spark: SparkSession, source_dir: str, snapshot_dir: str, names: list[str] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Check, conform and write every hotel table; one result row per table.
 
@@ -40,8 +43,9 @@ def load_hotel_tables(
     """
     names = names or list(TABLE_SCHEMAS)
     raws = {n: read_raw(spark, source_dir, n) for n in names}  # fails here, before any write
-    out = []
-    for name, raw in raws.items():
+
+    def load(name: str) -> tuple[str, int, int, int]:
+        raw = raws[name]
         stats = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(_suspect(raw)).alias("s")).first()
         target = f"{snapshot_dir.rstrip('/')}/{name}"
         conformed = conform(raw)
@@ -53,7 +57,11 @@ def load_hotel_tables(
             writer = conformed.write
         writer.mode("overwrite").parquet(target)
         written = spark.read.parquet(target).count()
-        out.append((name, int(stats["n"]), int(written), int(stats["s"])))
+        return name, int(stats["n"]), int(written), int(stats["s"])
+
+    # Tables are independent, so their jobs run concurrently and share the cluster.
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(names))) as pool:
+        out = list(pool.map(load, names))
     return spark.createDataFrame(
         out, "table_name string, rows_read bigint, rows_written bigint, suspect_rows bigint"
     ).orderBy("table_name")
