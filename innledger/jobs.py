@@ -320,8 +320,9 @@ def report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folio documents, also written as JSON-lines files under the shared work folder."""
     t = _tables(spark, tables_dir)
     docs = folio.folio_documents(folio.master_folio(t.master_bills, t.bills, t.bill_nights))
-    folio.write_json_lines(docs, work_dir(spark, "folio_documents"))
-    return docs.orderBy("master_bill_id")
+    path = work_dir(spark, "folio_documents")
+    folio.write_json_lines(docs, path)
+    return folio.read_json_lines(spark, path).orderBy("master_bill_id")
 
 
 # ---- composite daily reports ---------------------------------------------------------------

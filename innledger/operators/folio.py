@@ -121,3 +121,14 @@ def folio_documents(folio: DataFrame) -> DataFrame:
 def write_json_lines(docs: DataFrame, path: str) -> None:
     """Write one document per line as text files (one file set per run, replacing the folder)."""
     docs.select("doc").write.mode("overwrite").text(path)
+
+
+def read_json_lines(spark, path: str) -> DataFrame:
+    """Folio documents read back from their JSON-lines files, with key and line count taken from
+    each document (the written files are the result, so nothing is computed twice)."""
+    text = spark.read.text(path)
+    return text.select(
+        F.get_json_object("value", "$.master_bill_id").cast("long").alias("master_bill_id"),
+        F.col("value").alias("doc"),
+        F.json_array_length(F.get_json_object("value", "$.lines")).cast("long").alias("line_count"),
+    )

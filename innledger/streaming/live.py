@@ -3,9 +3,10 @@
 * `live_daily_kpis` keeps the daily department revenue, room nights and cash current from the
   stream of postings. Late postings count in their own day however late they arrive, so the
   aggregation keeps one state row per day (bounded by the calendar, not by the data) instead of
-  dropping rows behind a watermark. Each micro-batch's changed days are written with dynamic
-  partition overwrite, so the daily table is updated in place and a replayed batch rewrites the
-  same partitions (no double count); the checkpoint makes restarts resume where they stopped.
+  dropping rows behind a watermark. The daily table has one row per day whatever the data volume,
+  so after every micro-batch the whole table is rewritten in place from the state (complete
+  mode); a replayed batch writes the same table again (no double count), and the checkpoint makes
+  restarts resume where they stopped.
 * `live_room_status` keeps each room's latest status (last arrival wins) in state, one entry per
   room, and writes the current rack counts after every batch.
 """
@@ -52,14 +53,9 @@ def daily_kpi_stream(postings: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
     return live.withColumn("day", day_of("bill_ts")).groupBy("day").agg(*[cols[n].alias(n) for n in KPI_MEASURES])
 
 
-def _upsert_days(sink: str):
+def _replace_table(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(sink)
-        )
+        batch.coalesce(1).write.mode("overwrite").parquet(sink)
 
     return write
 
@@ -71,8 +67,8 @@ def run_live_daily_kpis(
     """Start (and, with available_now, run to the end of the available input) the KPI stream."""
     query = (
         daily_kpi_stream(postings, site)
-        .writeStream.outputMode("update")
-        .foreachBatch(_upsert_days(sink))
+        .writeStream.outputMode("complete")
+        .foreachBatch(_replace_table(sink))
         .option("checkpointLocation", checkpoint)
     )
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
