@@ -385,3 +385,24 @@ def live_room_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = live.stream_table(spark, tables_dir, "rooms")
     live.run_live_room_status(spark, stream, f"{base}/counts", f"{base}/checkpoint")
     return live.read_rack_counts(spark, f"{base}/counts")
+
+
+# ---- further reports -----------------------------------------------------------------------
+
+
+def room_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.room_kpis(spark, _tables(spark, tables_dir).bills, W, SITE)
+
+
+def void_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.void_audit(_tables(spark, tables_dir).bills, W.date_from, W.date_to)
+
+
+def source_of_business_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return frontdesk.source_of_business(t.stays, t.reservations, W)
+
+
+def folio_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return folio.folio_balances(folio.master_folio(t.master_bills, t.bills, t.bill_nights), SITE.non_revenue_codes)

@@ -132,3 +132,16 @@ def read_json_lines(spark, path: str) -> DataFrame:
         F.col("value").alias("doc"),
         F.json_array_length(F.get_json_object("value", "$.lines")).cast("long").alias("line_count"),
     )
+
+
+def folio_balances(folio: DataFrame, non_revenue_codes: tuple[str, ...]) -> DataFrame:
+    """Per master bill: folio lines, charges (lines with a revenue code or no code), credits (lines
+    with a payment, advance or transfer code) and the balance, charges minus credits."""
+    credit = F.col("code").isin(*non_revenue_codes)
+    return folio.groupBy("master_bill_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.when(~credit | F.col("code").isNull(), F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("charges"),
+        F.coalesce(F.sum(F.when(credit, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("credits"),
+    ).select(
+        "master_bill_id", "lines", "charges", "credits", (F.col("charges") - F.col("credits")).cast("decimal(38,2)").alias("balance")
+    ).orderBy("master_bill_id")

@@ -282,3 +282,20 @@ def active_agents(agents: DataFrame) -> DataFrame:
         amt("fd_balance").alias("fd_balance"),
         amt("fb_balance").alias("fb_balance"),
     ).orderBy("company", "agent_id")
+
+
+def source_of_business(
+    stays: DataFrame, reservations: DataFrame, window: ReportWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Uncancelled booked stays arriving in the window, per arrival month and booking source:
+    stays, booked nights (departure day minus arrival day, never below 0) and pax (NULL counts 1,
+    0 counts 0). A stay without a booking is left out; a missing source shows ''."""
+    arr = day_of("arrival_ts")
+    s = uncancelled_stays(stays).filter(arr.between(F.lit(window.date_from), F.lit(window.date_to)))
+    j = s.join(reservations.select("reservation_id", F.col("source").alias("_src")), "reservation_id")
+    nights = F.greatest(F.coalesce(F.datediff(day_of("departure_ts"), arr), F.lit(0)), F.lit(0))
+    return j.groupBy(F.date_format(arr, "yyyy-MM").alias("month"), blank_to_empty("_src").alias("source")).agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.sum(nights).cast("long").alias("nights"),
+        F.sum(F.coalesce(F.col("pax"), F.lit(1))).cast("long").alias("pax"),
+    ).orderBy("month", "source")

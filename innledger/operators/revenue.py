@@ -370,6 +370,42 @@ def dish_report(
     j = it.join(c, "cover_id").join(menu.select("menu_id", F.col("name").alias("dish")), "menu_id")
     return j.groupBy("dish", "outlet").agg(
         F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("quantity"),
-        F.avg(amt("price")).cast("decimal(38,2)").alias("avg_price"),
+        money2(F.avg(amt("price"))).alias("avg_price"),
         F.sum(amt("amount")).cast(SUM_MONEY).alias("amount"),
     ).orderBy(F.col("amount").desc(), "dish", "outlet")
+
+
+def room_kpis(
+    spark: SparkSession, bills: DataFrame, window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+    daily: DataFrame | None = None,
+) -> DataFrame:
+    """Daily average daily rate (room sales per room night) and revenue per available room.
+
+    Room sales follow the dashboard policy (room charge, converted when foreign); room nights are
+    live room-charge rows with a room number; available rooms are the site's capacity. Both rates
+    are rounded half-even to 2 decimals; ADR is 0 on a day without room nights.
+    """
+    d = measures_from(spark, daily, bills, window.date_from, window.date_to, ["room", "rc_rooms"], site)
+    # The quotient keeps 14 places, so rounding it half-even to 2 places is exact for any divisor
+    # below 2e8 (a six-place amount over n is never within 1e-14 of a tie unless it is one).
+    room = F.col("room").cast("decimal(30,6)")
+    adr = F.when(F.col("rc_rooms") == 0, F.lit(0)).otherwise(room / F.col("rc_rooms").cast("decimal(10,0)"))
+    return d.select(
+        "day",
+        F.col("rc_rooms").alias("room_nights"),
+        money2(F.col("room")).alias("room_sales"),
+        money2(adr).alias("adr"),
+        money2(room / F.lit(site.capacity).cast("decimal(10,0)")).alias("revpar"),
+    ).orderBy("day")
+
+
+def void_audit(bills: DataFrame, date_from: date, date_to: date) -> DataFrame:
+    """Voided postings per posting day and code: how many and their total (NULL total counts 0)."""
+    voided = bills.filter(
+        (F.col("bill_ts") >= F.lit(date_from.isoformat()).cast("timestamp_ntz"))
+        & (F.col("bill_ts") < F.lit((date_to + timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
+        & F.coalesce(F.col("is_void"), F.lit(False))
+    )
+    return voided.groupBy(day_of("bill_ts").alias("day"), blank_to_empty("code").alias("code")).agg(
+        F.count(F.lit(1)).alias("voids"), F.sum(amt("total")).cast(SUM_MONEY).alias("amount")
+    ).orderBy("day", "code")

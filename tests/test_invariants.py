@@ -83,3 +83,43 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     assert c == d
     e = sorted(revenue.department_revenue(spark, t.bills.repartition(3, "code")).collect())
     assert e == sorted(jobs.department_revenue_job(spark, small_dir).collect())
+
+
+def test_digest_figures_equal_their_parts(spark, small_dir):
+    from datetime import date
+
+    dig = {r["day"]: r for r in jobs.daily_digest_job(spark, small_dir).collect()}
+    occ = {r["day"]: r for r in jobs.daily_occupancy_job(spark, small_dir).collect()}
+    pax = {r["day"]: r["pax"] for r in jobs.daily_pax_job(spark, small_dir).collect()}
+    outs = {r["day"]: r["checkouts"] for r in jobs.daily_checkouts_job(spark, small_dir).collect()}
+    cash = {r["day"]: r["cash"] for r in jobs.cash_received_job(spark, small_dir).collect()}
+    for d, r in dig.items():
+        assert (r["rooms"], r["total_rooms"], r["pct"]) == (occ[d]["rc_rows"], occ[d]["capacity"], occ[d]["pct_rows"])
+        assert r["pax"] == pax[d] and r["checkouts"] == outs[d]
+        assert abs(r["cash"] - float(cash[d])) <= 0.5
+        assert "{:,}".format(r["total_rev"]) in r["message"]
+    day = date(2024, 12, 1)
+    ov = revenue.revenue_overview(HotelTables(spark, small_dir).bills, day, day).first()
+    assert abs(dig[day]["room_rev"] - float(ov["room"])) <= 0.5
+    assert abs(dig[day]["total_rev"] - float(ov["room"] + ov["spa"] + ov["restaurant"])) <= 1.5
+
+
+def test_folio_documents_parse_to_their_lines(spark, small_dir):
+    import json
+
+    docs = jobs.report_json_job(spark, small_dir)
+    lines = jobs.master_folio_job(spark, small_dir)
+    assert docs.count() == lines.select("master_bill_id").distinct().count()
+    some = [r for r in docs.orderBy("master_bill_id").limit(25).collect()]
+    ids = [r["master_bill_id"] for r in some]
+    by_id = {}
+    for r in lines.filter(F.col("master_bill_id").isin(ids)).orderBy("master_bill_id", "line_no").collect():
+        by_id.setdefault(r["master_bill_id"], []).append(r)
+    for r in some:
+        doc = json.loads(r["doc"])
+        assert doc["master_bill_id"] == r["master_bill_id"]
+        assert len(doc["lines"]) == r["line_count"] == len(by_id[r["master_bill_id"]])
+        for got, want in zip(doc["lines"], by_id[r["master_bill_id"]]):
+            assert got["day"] == want["day"].isoformat() and got["time"] == want["time"]
+            assert got["code"] == want["code"] and got["source"] == want["source"]
+            assert abs(got["amount"] - float(want["amount"])) < 1e-9 and got["pay_mode"] == want["pay_mode"]
