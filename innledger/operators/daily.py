@@ -165,10 +165,3 @@ def measures_from(
     if daily is not None:
         return daily.filter(F.col("day").between(F.lit(lo), F.lit(hi))).select("day", *names)
     return dense(spark, daily_bill_measures(bills, lo, hi, names, site), lo, hi, names)
-
-
-def all_daily_measures(spark, bills: DataFrame, lo: date, hi: date, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Every per-day measure for every day in [lo, hi], from one scan of `bills`, cached for reuse
-    by the parts of a composite report (the table has one row per day)."""
-    names = list(bill_measure_columns(site))
-    return dense(spark, daily_bill_measures(bills, lo, hi, names, site), lo, hi, names).cache()

@@ -1,0 +1,77 @@
+"""The day book: one row per reported day with every posting measure of the day, of the day
+before, and summed over the day's month-to-date and fiscal-year-to-date periods.
+
+It is built from one scan of `bills` (one conditional aggregate by day) and then only joins
+day-sized tables: the running totals are looked up at each period's bounds, so a period sum is a
+difference of two running totals. Composite pages read all their posting figures from this one
+table instead of re-aggregating per part.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, Site
+from innledger.functions.calendar import day_spine
+from innledger.operators.calendar_ops import reporting_periods
+from innledger.operators.daily import daily_bill_measures, dense, prefix_sums
+from innledger.operators.occupancy import FISCAL_LOOKBACK
+from innledger.session import materialize
+
+
+# The measures the composite pages read.
+BOOK_MEASURES = ["rc_rows", "rc_rooms", "room", "meal_plan", "food", "beverage", "spa", "laundry", "misc", "cash"]
+
+
+def day_book(
+    spark: SparkSession, bills: DataFrame, months: DataFrame,
+    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE, names: list[str] | None = None,
+) -> DataFrame:
+    """Columns: day, the reporting periods (mtd_start, mtd_end, fy_start, fy_end, ...), and per
+    measure m: m (the day), prev_m (the day before), mtd_m and fy_m (over the frozen periods) and
+    mtd_to_day_m and fy_to_day_m (from the period start to the day itself)."""
+    names = names or BOOK_MEASURES
+    lo = window.date_from - FISCAL_LOOKBACK
+    hi = max(window.date_to, window.as_of)
+    # Write the daily measures and their running totals (one row per day) once to the shared work
+    # folder: the seven lookups below all read it, and a lost executor re-reads it instead of
+    # rescanning the postings.
+    dense_daily = dense(spark, daily_bill_measures(bills, lo, hi, names, site), lo, hi, names)
+    ledger_days = materialize(spark, dense_daily.join(prefix_sums(dense_daily, names), "day"), "day_book")
+    daily = ledger_days.select("day", *names)
+    sums = ledger_days.select("day", *["cum_" + m for m in names])
+    periods = reporting_periods(day_spine(spark, window.date_from, window.date_to), months, window.as_of)
+
+    def at(tag: str, shift: int = 0) -> DataFrame:
+        return sums.select(
+            F.date_add("day", shift).alias("_k_" + tag), *[F.col("cum_" + m).alias(f"_{tag}_{m}") for m in names]
+        )
+
+    prev = daily.select(F.date_add("day", 1).alias("day"), *[F.col(m).alias("prev_" + m) for m in names])
+    book = (
+        periods.join(daily, "day", "left")
+        .join(prev, "day", "left")
+        .join(at("me"), F.col("mtd_end") == F.col("_k_me"), "left")
+        .join(at("ms", 1), F.col("mtd_start") == F.col("_k_ms"), "left")
+        .join(at("fe"), F.col("fy_end") == F.col("_k_fe"), "left")
+        .join(at("fs", 1), F.col("fy_start") == F.col("_k_fs"), "left")
+        .join(at("dd"), F.col("day") == F.col("_k_dd"), "left")
+    )
+
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0))
+
+    def span(end_tag: str, start_tag: str, m: str, start: str, end: str) -> Column:
+        return F.when(F.col(start).isNotNull() & F.col(end).isNotNull(), z(f"_{end_tag}_{m}") - z(f"_{start_tag}_{m}"))
+
+    result = book.select(
+        *periods.columns,
+        *[z(m).alias(m) for m in names],
+        *[z("prev_" + m).alias("prev_" + m) for m in names],
+        *[span("me", "ms", m, "mtd_start", "mtd_end").alias("mtd_" + m) for m in names],
+        *[span("fe", "fs", m, "fy_start", "fy_end").alias("fy_" + m) for m in names],
+        *[span("dd", "ms", m, "mtd_start", "day").alias("mtd_to_day_" + m) for m in names],
+        *[span("dd", "fs", m, "fy_start", "day").alias("fy_to_day_" + m) for m in names],
+    )
+    return result

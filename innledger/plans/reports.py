@@ -1,7 +1,7 @@
 """Composite daily reports: each joins several per-day operators on the day.
 
-A composite scans `bills` once: `all_daily_measures` aggregates every per-day measure in one pass
-and caches the result (one row per day), and each part reads from it. The other inputs (stays,
+A composite scans `bills` once: the day book (`daybook.day_book`) aggregates every per-day measure
+in one pass and materialises one row per day with its period sums, and each part reads from it. The other inputs (stays,
 rooms, audit) are reduced to per-day tables first, so every join here is between day-sized tables.
 """
 
@@ -17,7 +17,8 @@ from innledger.functions.calendar import bs_days, bs_month_name, day_spine
 from innledger.functions.expressions import SUM_MONEY, money2, pct_half_even, whole
 from innledger.operators import frontdesk, occupancy, revenue
 from innledger.operators.calendar_ops import reporting_periods, with_bs_date
-from innledger.operators.daily import all_daily_measures, measures_from, prefix_sums, range_sums, with_previous
+from innledger.operators.daily import measures_from, prefix_sums, range_sums, with_previous
+from innledger.plans.daybook import day_book
 from innledger.sources.tables import HotelTables
 
 
@@ -44,39 +45,41 @@ def cash_received(
     ).orderBy("day")
 
 
-def _wide_daily(spark: SparkSession, bills: DataFrame, window: ReportWindow, site: Site) -> DataFrame:
-    lo = window.date_from - occupancy.FISCAL_LOOKBACK
-    hi = max(window.date_to, window.as_of)
-    return all_daily_measures(spark, bills, lo, hi, site)
-
-
 def daily_dashboard(
     spark: SparkSession, t: HotelTables, months: DataFrame,
     window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """The operations dashboard for every day: dates, rack, arrivals, occupancy, audit, revenue and cash.
 
-    The rack is the room table's current state, the same on every day.
+    Occupancy counts room-charge rows with a room number against the site's capacity; revenue is
+    the statement's Total (the seven rounded dashboard lines); cash is whole units. The rack is the
+    room table's current state, the same on every day.
     """
-    daily = _wide_daily(spark, t.bills, window, site)
+    book = day_book(spark, t.bills, months, window, site)
+    cap = F.lit(site.capacity)
+    today = sum((money2(F.col(c)) for c in revenue.DEPARTMENTS[1:]), money2(F.col(revenue.DEPARTMENTS[0])))
+    yest = sum(
+        (money2(F.col("prev_" + c)) for c in revenue.DEPARTMENTS[1:]), money2(F.col("prev_" + revenue.DEPARTMENTS[0]))
+    )
+    figures = book.select(
+        "day",
+        F.col("rc_rooms").alias("room_nights"),
+        pct_half_even(F.col("rc_rooms"), cap).alias("occupancy_pct"),
+        F.col("prev_rc_rooms").alias("prev_room_nights"),
+        pct_half_even(F.col("mtd_rc_rooms"), cap * F.col("mtd_days")).alias("mtd_pct"),
+        pct_half_even(F.col("fy_rc_rooms"), cap * F.col("fy_days")).alias("fy_pct"),
+        today.cast(SUM_MONEY).alias("revenue_today"),
+        yest.cast(SUM_MONEY).alias("revenue_yesterday"),
+        whole(F.col("cash")).alias("cash"),
+        whole(F.coalesce(F.col("mtd_cash"), F.lit(0))).alias("mtd_cash"),
+    )
     spine = day_spine(spark, window.date_from, window.date_to)
     labels = with_bs_date(spine, "day", months).select("day", "bs_label")
     rack = frontdesk.rack_counts(t.rooms).select("occupied", "vacant", "dirty", "ooo")
     moves = frontdesk.open_movements(spark, t.stays, t.reservations, window).select("day", "arrivals")
-    occ = occupancy.daily_occupancy(spark, t.bills, t.rooms, window, site, daily).select(
-        "day", F.col("rc_rooms").alias("room_nights"), F.col("pct_rooms").alias("occupancy_pct"),
-        F.col("prev_rc_rooms").alias("prev_room_nights"),
-    )
-    otd = occupancy.occupancy_to_date(spark, t.bills, months, window, site, daily).select("day", "mtd_pct", "fy_pct")
     audit = occupancy.audit_snapshot(spark, t.night_audit, window)
-    total = revenue.revenue_statement(spark, t.bills, window, site, daily).filter(F.col("line_no") == 10).select(
-        "day", F.col("today").alias("revenue_today"), F.col("yesterday").alias("revenue_yesterday")
-    )
-    cash = cash_received(spark, t.bills, months, window, site, daily).select(
-        "day", whole(F.col("cash")).alias("cash"), whole(F.col("mtd_cash")).alias("mtd_cash")
-    )
-    j = occupancy.with_one_row(spine, rack)
-    for part in (labels, moves, occ, otd, audit, total, cash):
+    j = occupancy.with_one_row(figures, rack)
+    for part in (labels, moves, audit):
         j = j.join(part, "day", "left")
     return j.select(
         "day",
@@ -95,36 +98,33 @@ def occupancy_report(
     window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Daily occupancy report: rooms, pax, checkouts and cash for the day and the day before, with
-    month- and fiscal-year-to-day figures counted against the room table."""
-    daily = _wide_daily(spark, t.bills, window, site)
-    occ = occupancy.daily_occupancy(spark, t.bills, t.rooms, window, site, daily).select(
-        "day", F.col("rc_rows").alias("rooms"), F.col("prev_rc_rows").alias("prev_rooms"), F.col("pct_rows").alias("pct")
+    month- and fiscal-year-to-day figures counted against the room table (all live room-charge
+    rows; a day outside the calendar gives 0 period figures)."""
+    book = occupancy.with_one_row(day_book(spark, t.bills, months, window, site), occupancy.room_capacity(t.rooms, site))
+    cap = F.col("capacity")
+
+    def period(prefix: str, start: str):
+        valid = F.col(start).isNotNull()
+        rn = F.when(valid, F.col(prefix + "_to_day_rc_rows")).otherwise(0).cast("long")
+        total = F.when(valid, cap * (F.datediff("day", start) + 1)).otherwise(0).cast("long")
+        return rn, total
+
+    mtd_rn, mtd_total = period("mtd", "mtd_start")
+    fy_rn, fy_total = period("fy", "fy_start")
+    figures = book.select(
+        "day",
+        F.col("rc_rows").alias("rooms"),
+        F.col("prev_rc_rows").alias("prev_rooms"),
+        pct_half_even(F.col("rc_rows"), cap).alias("pct"),
+        F.col("cash").cast(SUM_MONEY).alias("cash"),
+        F.col("prev_cash").cast(SUM_MONEY).alias("prev_cash"),
+        mtd_rn.alias("mtd_rn"), mtd_total.alias("mtd_total"), pct_half_even(mtd_rn, mtd_total).alias("mtd_pct"),
+        fy_rn.alias("fy_rn"), fy_total.alias("fy_total"), pct_half_even(fy_rn, fy_total).alias("fy_pct"),
     )
     wider = ReportWindow(window.date_from - timedelta(days=1), window.date_to, window.as_of)
     pax = with_previous(occupancy.daily_pax(spark, t.stays, wider).select("day", "pax"), ["pax"])
     outs = with_previous(occupancy.daily_checkouts(spark, t.stays, wider), ["checkouts"])
-    cash = cash_received(spark, t.bills, months, window, site, daily).select("day", "cash", "prev_cash")
-    per = reporting_periods(day_spine(spark, window.date_from, window.date_to), months, window.as_of)
-    periods = per.select(
-        "day", F.lit("mtd").alias("period"), F.date_format("mtd_start", "yyyy-MM-dd").alias("start"),
-        F.col("day").alias("end"),
-    ).unionByName(
-        per.select(
-            "day", F.lit("fy").alias("period"), F.date_format("fy_start", "yyyy-MM-dd").alias("start"),
-            F.col("day").alias("end"),
-        )
-    )
-    lo = window.date_from - occupancy.FISCAL_LOOKBACK
-    ro = occupancy.range_occupancy(spark, t.bills, t.rooms, periods, lo, window.date_to, site, daily)
-    mtd = ro.filter(F.col("period") == "mtd").select(
-        "day", F.col("occupied_rn").alias("mtd_rn"), F.col("total_rn").alias("mtd_total"), F.col("pct").alias("mtd_pct")
-    )
-    fy = ro.filter(F.col("period") == "fy").select(
-        "day", F.col("occupied_rn").alias("fy_rn"), F.col("total_rn").alias("fy_total"), F.col("pct").alias("fy_pct")
-    )
-    j = occ
-    for part in (pax, outs, cash, mtd, fy):
-        j = j.join(part, "day", "left")
+    j = figures.join(pax, "day", "left").join(outs, "day", "left")
     return j.select(
         "day", "rooms", "prev_rooms", "pct", "pax", "prev_pax", "checkouts", "prev_checkouts",
         "cash", "prev_cash", "mtd_rn", "mtd_total", "mtd_pct", "fy_rn", "fy_total", "fy_pct",

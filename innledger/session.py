@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _WORK_DIR_KEY = "spark.checkpoint.dir"
 
@@ -50,3 +50,14 @@ def work_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/innledger/{name}/{run_id or uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a (small, reused) table once under the shared work folder and read it back.
+
+    Later plans read the files, so the work behind them runs once, a lost executor re-reads the
+    files instead of recomputing, and the planner sees the table's real size.
+    """
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
