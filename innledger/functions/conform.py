@@ -41,10 +41,14 @@ def clean_code(c: Column | str) -> Column:
 
 
 def conform(df: DataFrame) -> DataFrame:
-    """Apply the clean-up to every text column of a raw table; types and row count unchanged."""
+    """Apply the clean-up to every text column of a raw table; types and row count unchanged.
+
+    A snapshot's partition column (posting_month) is passed through untouched so filters on it
+    still prune partitions.
+    """
     cols = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, T.StringType):
+        if isinstance(f.dataType, T.StringType) and f.name != "posting_month":
             fn = clean_code if f.name in CODE_COLUMNS else clean_text
             cols.append(fn(f.name).alias(f.name))
         else:

@@ -5,7 +5,7 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -178,3 +178,19 @@ def search_pay_label(pay_mode: Column | str = "pay_mode") -> Column:
         .when(p == 3, F.lit("Complimentary"))
         .otherwise(F.lit("Other"))
     )
+
+
+def posted_between(df, ts: str, lo: date, hi: date | None = None):
+    """Rows whose timestamp falls on a day in [lo, hi] (hi None: no upper bound).
+
+    The bounds are timestamp literals, so Parquet row groups are skipped by their min/max; on a
+    month-partitioned snapshot the matching posting_month partitions are pruned as well.
+    """
+    cond = F.col(ts) >= F.lit(lo.isoformat()).cast("timestamp_ntz")
+    if hi is not None:
+        cond = cond & (F.col(ts) < F.lit((hi + timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
+    if "posting_month" in df.columns:
+        cond = cond & (F.col("posting_month") >= F.lit(lo.strftime("%Y-%m")))
+        if hi is not None:
+            cond = cond & (F.col("posting_month") <= F.lit(hi.strftime("%Y-%m")))
+    return df.filter(cond)

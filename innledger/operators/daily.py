@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from innledger.config import DEFAULT_SITE, Site
 from innledger.functions.calendar import day_spine
-from innledger.functions.expressions import amt, day_of, is_foreign, is_live, rate_or_one
+from innledger.functions.expressions import amt, day_of, is_foreign, is_live, posted_between, rate_or_one
 
 FX = "decimal(29,6)"
 
@@ -72,11 +72,7 @@ def bill_measure_columns(site: Site = DEFAULT_SITE) -> dict[str, Column]:
 
 def live_bills_between(bills: DataFrame, lo: date, hi: date) -> DataFrame:
     """Live postings whose posting day lies in [lo, hi], with a `day` column."""
-    return bills.filter(
-        (F.col("bill_ts") >= F.lit(lo.isoformat()).cast("timestamp_ntz"))
-        & (F.col("bill_ts") < F.lit((hi + timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
-        & is_live("is_void")
-    ).withColumn("day", day_of("bill_ts"))
+    return posted_between(bills, "bill_ts", lo, hi).filter(is_live("is_void")).withColumn("day", day_of("bill_ts"))
 
 
 def daily_bill_measures(

@@ -22,6 +22,7 @@ from innledger.functions.expressions import (
     is_live,
     label_map,
     nonblank,
+    posted_between,
     status_group,
     status_label,
 )
@@ -92,15 +93,9 @@ def room_rack(
         .agg(F.max(F.struct("arrival_ts", "stay_id", "_r_name")).alias("_latest"))
         .select("_s_room", F.col("_latest._r_name").alias("_r_name"))
     )
-    lo = as_of.isoformat()
-    hi = (as_of + timedelta(days=1)).isoformat()
     posted = (
-        bills.filter(
-            (F.col("bill_ts") >= F.lit(lo).cast("timestamp_ntz"))
-            & (F.col("bill_ts") < F.lit(hi).cast("timestamp_ntz"))
-            & (F.col("code") == "RC")
-            & is_live("is_void")
-        )
+        posted_between(bills, "bill_ts", as_of, as_of)
+        .filter((F.col("code") == "RC") & is_live("is_void"))
         .groupBy(F.col("room_no").alias("_b_room"))
         .agg(F.max("guest_name").alias("_b_name"))
     )

@@ -14,25 +14,19 @@ chart join sees one row per account, not one per line.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, Site
 from innledger.functions.conform import clean_code
-from innledger.functions.expressions import SUM_MONEY, amt, blank_to_empty, day_of, money2
+from innledger.functions.expressions import SUM_MONEY, amt, blank_to_empty, day_of, money2, posted_between
 
 # Expense classes.
 DIRECT, INDIRECT, OTHER = "DIRECT", "INDIRECT", "OTHER"
 
 
-def _in_range(ts: str, lo: date, hi: date) -> Column:
-    return (F.col(ts) >= F.lit(lo.isoformat()).cast("timestamp_ntz")) & (
-        F.col(ts) < F.lit((hi + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
-    )
-
-
 def dated_voucher_keys(
     store: DataFrame, journal: DataFrame | None, lo: date, hi: date,
     period: Callable[[Column], Column] | None = None,
@@ -42,7 +36,7 @@ def dated_voucher_keys(
     default every key falls in one period, lo."""
     def keys(df: DataFrame, ts: str) -> DataFrame:
         p = period(day_of(ts)) if period else F.lit(lo)
-        return df.filter(_in_range(ts, lo, hi) & F.col("voucher_no").isNotNull()).select(
+        return posted_between(df, ts, lo, hi).filter(F.col("voucher_no").isNotNull()).select(
             "voucher_no", p.alias("period")
         )
 
@@ -171,7 +165,7 @@ def payroll_by_department(payroll: DataFrame | None, lo: date, hi: date, spark:
         return spark.createDataFrame([("TOTAL", 0)], "department string, amount int").select(
             "department", F.col("amount").cast(SUM_MONEY).alias("amount")
         )
-    rows = payroll.filter(_in_range("pay_ts", lo, hi)).withColumn(
+    rows = posted_between(payroll, "pay_ts", lo, hi).withColumn(
         "department", F.coalesce(F.col("department"), F.lit("Unknown"))
     )
     per = rows.groupBy("department").agg(F.sum(amt("amount")).cast(SUM_MONEY).alias("amount"))
@@ -335,7 +329,7 @@ def cash_parent_totals(spark: SparkSession, balances: DataFrame, expected: dict[
 
 def transactions_by_ref(store: DataFrame, lo: date, hi: date) -> DataFrame:
     """Store transactions per reference type over [lo, hi]: rows, amount, and those with a voucher."""
-    rows = store.filter(_in_range("txn_ts", lo, hi))
+    rows = posted_between(store, "txn_ts", lo, hi)
     has_v = F.col("voucher_no").isNotNull()
     return rows.groupBy("ref").agg(
         F.count(F.lit(1)).alias("rows"),

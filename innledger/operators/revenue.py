@@ -31,6 +31,7 @@ from innledger.functions.expressions import (
     is_live,
     money2,
     nonblank,
+    posted_between,
     rate_or_one,
     sales_pay_label,
     shown_rate,
@@ -247,9 +248,7 @@ def recent_bills(
     descriptions (code, description) names the codes when supplied; otherwise the code is shown.
     """
     since = as_of - timedelta(days=days)
-    rows = bills.filter(
-        (F.col("bill_ts") >= F.lit(since.isoformat()).cast("timestamp_ntz")) & is_live("is_void")
-    )
+    rows = posted_between(bills, "bill_ts", since).filter(is_live("is_void"))
     if room is not None:
         rows = rows.filter(F.col("room_no") == F.upper(F.trim(F.lit(room))))
     if descriptions is not None:
@@ -362,10 +361,7 @@ def dish_report(
     NULL as 0; there is no void filter or currency conversion. outlet 'Restaurant' or 'Bar' keeps
     that outlet's code, any other value all outlets. Largest amount first.
     """
-    c = covers.filter(
-        (F.col("cover_ts") >= F.lit(date_from.isoformat()).cast("timestamp_ntz"))
-        & (F.col("cover_ts") < F.lit((date_to + timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
-    ).select("cover_id")
+    c = posted_between(covers, "cover_ts", date_from, date_to).select("cover_id")
     it = items if outlet not in OUTLETS else items.filter(F.col("outlet") == OUTLETS[outlet])
     j = it.join(c, "cover_id").join(menu.select("menu_id", F.col("name").alias("dish")), "menu_id")
     return j.groupBy("dish", "outlet").agg(
@@ -401,11 +397,7 @@ def room_kpis(
 
 def void_audit(bills: DataFrame, date_from: date, date_to: date) -> DataFrame:
     """Voided postings per posting day and code: how many and their total (NULL total counts 0)."""
-    voided = bills.filter(
-        (F.col("bill_ts") >= F.lit(date_from.isoformat()).cast("timestamp_ntz"))
-        & (F.col("bill_ts") < F.lit((date_to + timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
-        & F.coalesce(F.col("is_void"), F.lit(False))
-    )
+    voided = posted_between(bills, "bill_ts", date_from, date_to).filter(F.coalesce(F.col("is_void"), F.lit(False)))
     return voided.groupBy(day_of("bill_ts").alias("day"), blank_to_empty("code").alias("code")).agg(
         F.count(F.lit(1)).alias("voids"), F.sum(amt("total")).cast(SUM_MONEY).alias("amount")
     ).orderBy("day", "code")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, Site
 from innledger.functions.calendar import fiscal_start_latest, latest_fiscal_start
-from innledger.functions.expressions import SUM_MONEY, amt, day_of
+from innledger.functions.expressions import SUM_MONEY, amt, day_of, posted_between
 from innledger.operators import ledger
 from innledger.operators.revenue import revenue_by_code_periods, revenue_by_department
 from innledger.sources.tables import HotelTables
@@ -30,10 +30,7 @@ def payroll_totals(
     """Payroll total per period over [lo, hi]; empty when the property keeps no payroll table."""
     if payroll is None:
         return spark.createDataFrame([], "period date, amount decimal(38,2)")
-    rows = payroll.filter(
-        (F.col("pay_ts") >= F.lit(lo.isoformat()).cast("timestamp_ntz"))
-        & (F.col("pay_ts") < F.lit((hi + timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
-    )
+    rows = posted_between(payroll, "pay_ts", lo, hi)
     p = period(day_of("pay_ts")) if period else F.lit(lo)
     return rows.groupBy(p.alias("period")).agg(F.sum(amt("amount")).cast(SUM_MONEY).alias("amount"))
 

@@ -70,6 +70,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "journal_vouchers": _schema(("voucher_no", S), ("entry_ts", TS)),
 }
 
+# Partition column of posting snapshots: the posting month as 'yyyy-MM'.
+PARTITION_COLUMN = "posting_month"
+
 # Posting tables and the timestamp their snapshots are partitioned by (month of posting).
 POSTING_TIME_COLUMNS: dict[str, str] = {
     "bills": "bill_ts",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innledger.functions.conform import conform
-from innledger.sources.schemas import POSTING_TIME_COLUMNS, TABLE_SCHEMAS
+from innledger.sources.schemas import PARTITION_COLUMN, POSTING_TIME_COLUMNS, TABLE_SCHEMAS
 from innledger.sources.tables import read_raw
 
 # Timestamps outside this range are counted as suspect (the rows are still written).
@@ -51,8 +51,10 @@ def load_hotel_tables(
         conformed = conform(raw)
         ts = POSTING_TIME_COLUMNS.get(name)
         if ts:
-            conformed = conformed.withColumn("posting_month", F.date_format(ts, "yyyy-MM"))
-            writer = conformed.sortWithinPartitions("posting_month").write.partitionBy("posting_month")
+            # Month partitions for pruning; rows sorted by time inside each file so Parquet row
+            # groups carry tight min/max statistics for the posting-window filters.
+            conformed = conformed.withColumn(PARTITION_COLUMN, F.date_format(ts, "yyyy-MM"))
+            writer = conformed.sortWithinPartitions(PARTITION_COLUMN, ts).write.partitionBy(PARTITION_COLUMN)
         else:
             writer = conformed.write
         writer.mode("overwrite").parquet(target)

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.functions.conform import conform
-from innledger.sources.schemas import TABLE_SCHEMAS, check_schema
+from innledger.sources.schemas import PARTITION_COLUMN, TABLE_SCHEMAS, check_schema
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -33,7 +33,10 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table and check its schema; columns are returned in declared order."""
     df = spark.read.parquet(table_path(spark, folder, name))
     check_schema(name, df.schema)
-    return df.select(*[f.name for f in TABLE_SCHEMAS[name].fields])
+    keep = [f.name for f in TABLE_SCHEMAS[name].fields]
+    if PARTITION_COLUMN in df.columns:
+        keep.append(PARTITION_COLUMN)  # a snapshot's month partitions, for pruning
+    return df.select(*keep)
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
