@@ -37,7 +37,15 @@ def master_folio(master_bills: DataFrame, bills: DataFrame, bill_nights: DataFra
         "first_room",
         F.explode(F.sequence(F.col("_arr"), F.date_add("_dep", 1))).alias("day"),
     )
-    posts = bills.filter(is_live("is_void") & F.col("room_no").isNotNull()).withColumn("day", day_of("bill_ts"))
+    # Only rooms listed first on some master bill can match; dropping the others (house room,
+    # walk-ins) before the (room, day) join keeps them out of its shuffle. The room set is bounded
+    # by the property's rooms, so Spark broadcasts it on size.
+    first_rooms = stay_days.select(F.col("first_room").alias("room_no")).distinct()
+    posts = (
+        bills.filter(is_live("is_void") & F.col("room_no").isNotNull())
+        .join(first_rooms, "room_no", "left_semi")
+        .withColumn("day", day_of("bill_ts"))
+    )
     post_lines = posts.join(
         stay_days, (F.col("room_no") == F.col("first_room")) & (posts["day"] == stay_days["day"])
     ).select(
