@@ -4,7 +4,6 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
-import pandas as pd
 
 from innledger.operators import frontdesk, revenue
 from innledger.sources.activity import activity_feed
