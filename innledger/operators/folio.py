@@ -15,6 +15,8 @@ from pyspark.sql.window import Window
 
 from innledger.functions.conform import clean_code
 from innledger.functions.expressions import amt, day_of, is_live, money2, rate_or_one
+from innledger.sources import export
+from innledger.sources.export import report_json
 
 
 def master_folio(master_bills: DataFrame, bills: DataFrame, bill_nights: DataFrame) -> DataFrame:
@@ -102,33 +104,15 @@ def master_folio(master_bills: DataFrame, bills: DataFrame, bill_nights: DataFra
 
 
 def folio_documents(folio: DataFrame) -> DataFrame:
-    """One JSON document per master bill: {"master_bill_id", "lines": [...]}, lines in folio order.
-
-    Dates and times are written as text and NULLs as JSON null.
-    """
-    line = F.struct(
-        F.col("line_no"),
-        F.struct(
-            F.date_format("day", "yyyy-MM-dd").alias("day"),
-            "time", "code", "description", "room_no", "amount", "pay_mode", "source",
-        ).alias("line"),
-    )
-    grouped = folio.groupBy("master_bill_id").agg(
-        F.sort_array(F.collect_list(line)).alias("_lines"), F.count(F.lit(1)).alias("line_count")
-    )
-    doc = F.to_json(
-        F.struct(
-            F.col("master_bill_id"),
-            F.transform("_lines", lambda x: x["line"]).alias("lines"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
-    return grouped.select("master_bill_id", doc.alias("doc"), "line_count")
+    """One JSON document per master bill: {"master_bill_id", "lines": [...]}, lines in folio order,
+    each with day (yyyy-MM-dd), time, code, description, room_no, amount, pay_mode and source."""
+    fields = ["day", "time", "code", "description", "room_no", "amount", "pay_mode", "source"]
+    return report_json(folio, ["master_bill_id"], fields, ["line_no"])
 
 
 def write_json_lines(docs: DataFrame, path: str) -> None:
     """Write one document per line as text files (one file set per run, replacing the folder)."""
-    docs.select("doc").write.mode("overwrite").text(path)
+    export.write_json_lines(docs, path)
 
 
 def read_json_lines(spark, path: str) -> DataFrame:

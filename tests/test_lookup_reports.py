@@ -69,3 +69,18 @@ def test_active_agents_and_room_type_rates(spark):
     types = types.withColumn("code", types.name).withColumn("rate_triple", types.rate_double)
     out = frontdesk.room_type_rates(types).collect()
     assert [(r["seq"], r["currency"], r["rate_double"]) for r in out] == [(1, "USD", 0), (2, "NRS", 0)]
+
+
+def test_report_json_groups_orders_and_formats(spark):
+    from innledger.sources.export import report_json
+
+    rows = [(1, 2, date(2024, 1, 2), datetime(2024, 1, 2, 9, 5), "Made-up B", None),
+            (1, 1, date(2024, 1, 1), datetime(2024, 1, 1, 8, 0), "Made-up A", Decimal("1.50")),
+            (2, 1, None, None, None, Decimal("2.00"))]
+    df = spark.createDataFrame(rows, "k long, n int, d date, ts timestamp_ntz, s string, amt decimal(18,2)")
+    docs = {r["k"]: (json.loads(r["doc"]), r["line_count"]) for r in report_json(df, ["k"], ["d", "ts", "s", "amt"], ["n"]).collect()}
+    assert docs[1][1] == 2 and docs[2][1] == 1
+    assert docs[1][0] == {"k": 1, "lines": [
+        {"d": "2024-01-01", "ts": "2024-01-01 08:00:00", "s": "Made-up A", "amt": 1.5},
+        {"d": "2024-01-02", "ts": "2024-01-02 09:05:00", "s": "Made-up B", "amt": None}]}
+    assert docs[2][0]["lines"] == [{"d": None, "ts": None, "s": None, "amt": 2.0}]
