@@ -69,8 +69,9 @@ def stand_in_bs_months(spark: SparkSession, first_year: int = 2040, last_year: i
 
 def stand_in_months_covering(spark: SparkSession, lo: date, hi: date) -> DataFrame:
     """The stand-in month table restricted to the BS years that can hold a day of [lo, hi]
-    (a BS year overlaps two Gregorian years), so later joins see only the months they need."""
-    return stand_in_bs_months(spark, lo.year + 56, hi.year + 57)
+    (a BS year overlaps two Gregorian years) and the year before, whose month 4 starts the fiscal
+    year of the earliest days; later joins see only the months they need."""
+    return stand_in_bs_months(spark, lo.year + 55, hi.year + 57)
 
 
 def bs_month_name(month: Column) -> Column:

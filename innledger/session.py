@@ -31,9 +31,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "innle
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir; a fresh local one only when it is unset."""
+    """The shared folder named by spark.checkpoint.dir.
+
+    When it is unset, a session running in local mode gets a fresh local folder; on a cluster the
+    setting is required, since every executor must reach the folder.
+    """
     current = spark.conf.get(_WORK_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="innledger-checkpoints-")
         spark.conf.set(_WORK_DIR_KEY, current)
         spark.sparkContext.setCheckpointDir(current)
