@@ -351,10 +351,11 @@ def bs_month_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- sources and streams -------------------------------------------------------------------
 
 
-def _run_id(tables_dir: str) -> str:
-    """A stable folder name per input, so a rerun on the same input resumes (and overwrites) rather
-    than starting over."""
-    return hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+def _run_id(tables_dir: str, definition: str = "") -> str:
+    """A stable folder name per input (and per stream definition), so a rerun on the same input
+    resumes from its saved progress rather than starting over, while a changed definition starts
+    a fresh checkpoint instead of meeting an incompatible saved state."""
+    return hashlib.sha1(f"{tables_dir}|{definition}".encode()).hexdigest()[:16]
 
 
 def conform_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,14 +375,14 @@ def table_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_daily_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "live_daily_kpis", _run_id(tables_dir))
+    base = work_dir(spark, "live_daily_kpis", _run_id(tables_dir, live.KPI_DEFINITION))
     stream = live.stream_table(spark, tables_dir, "bills")
     live.run_live_daily_kpis(spark, stream, f"{base}/daily", f"{base}/checkpoint", SITE)
     return live.read_daily_kpis(spark, f"{base}/daily")
 
 
 def live_room_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "live_room_status", _run_id(tables_dir))
+    base = work_dir(spark, "live_room_status", _run_id(tables_dir, live.ROOM_STATUS_DEFINITION))
     stream = live.stream_table(spark, tables_dir, "rooms")
     live.run_live_room_status(spark, stream, f"{base}/counts", f"{base}/checkpoint")
     return live.read_rack_counts(spark, f"{base}/counts")

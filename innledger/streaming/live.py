@@ -26,6 +26,10 @@ from innledger.sources.tables import path_exists
 
 KPI_MEASURES = ["room", "meal_plan", "food", "beverage", "spa", "laundry", "misc", "rc_rooms", "cash"]
 
+# Identify each stream's state layout; a checkpoint is only resumed by the same definition.
+KPI_DEFINITION = "daily-kpis-v1:" + ",".join(KPI_MEASURES)
+ROOM_STATUS_DEFINITION = "room-status-v1"
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of one hotel table: a folder of arriving files `<folder>/<name>/`, or the
@@ -89,12 +93,18 @@ def read_daily_kpis(spark: SparkSession, sink: str) -> DataFrame:
     ).orderBy("day")
 
 
-def room_status_stream(rooms: DataFrame) -> DataFrame:
-    """Latest status per room from a stream of room rows: the last arrival wins, ordered by file
-    time, file and row position."""
-    arrival = F.struct(
-        F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    )
+def room_status_stream(rooms: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
+    """Latest status per room from a stream of room rows.
+
+    With order_cols (such as a change time and a sequence number) the greatest value wins;
+    otherwise the last arrival wins, ordered by file time, file and row position.
+    """
+    if order_cols:
+        arrival = F.struct(*[F.col(c) for c in order_cols])
+    else:
+        arrival = F.struct(
+            F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        )
     return rooms.select("room_id", "status", arrival.alias("_arrival")).groupBy("room_id").agg(
         F.max_by("status", "_arrival").alias("status")
     )
@@ -107,10 +117,13 @@ def _write_counts(sink: str):
     return write
 
 
-def run_live_room_status(spark: SparkSession, rooms: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+def run_live_room_status(
+    spark: SparkSession, rooms: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+    order_cols: list[str] | None = None,
+):
     """Keep per-room state and write the current rack counts after every batch."""
     query = (
-        room_status_stream(rooms)
+        room_status_stream(rooms, order_cols)
         .writeStream.outputMode("complete")
         .foreachBatch(_write_counts(sink))
         .option("checkpointLocation", checkpoint)

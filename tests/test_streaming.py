@@ -55,3 +55,14 @@ def test_room_status_last_arrival_wins(spark, small_dir):
     after = live.read_rack_counts(spark, f"{base}/counts").first()
     assert before == jobs.rack_counts_job(spark, small_dir).first()
     assert after["dirty"] == rooms.count() and after["occupied"] == 0
+
+
+def test_room_changes_ordered_by_their_own_columns(spark):
+    base = tempfile.mkdtemp(prefix="changes-")
+    # Made-up status changes: room 1 turns dirty then occupied; the later change arrives first.
+    rows = [(1, 0, 20, 2), (1, 2, 10, 1), (2, 7, 5, 1)]
+    spark.createDataFrame(rows, "room_id long, status int, changed_ts long, seq long").coalesce(1).write.parquet(f"{base}/in")
+    stream = spark.readStream.schema("room_id long, status int, changed_ts long, seq long").parquet(f"{base}/in")
+    live.run_live_room_status(spark, stream, f"{base}/counts", f"{base}/ck", order_cols=["changed_ts", "seq"])
+    got = live.read_rack_counts(spark, f"{base}/counts").first()
+    assert (got["occupied"], got["dirty"], got["houseuse"]) == (1, 0, 1)
