@@ -68,11 +68,6 @@ def whole(x: Column) -> Column:
     return F.bround(x, 0).cast(T.LongType())
 
 
-def exact_sum(x: Column) -> Column:
-    """Sum with empty input giving 0."""
-    return F.coalesce(F.sum(x), F.lit(0))
-
-
 def pct_half_even(num: Column, den: Column, digits: int = 1) -> Column:
     """num / den * 100 rounded half-even to `digits` decimals, exactly, as double; 0 when den is 0.
 
@@ -95,10 +90,6 @@ def day_of(ts: Column | str) -> Column:
     return F.to_date(col(ts))
 
 
-def date_lit(d: date) -> Column:
-    return F.lit(d).cast(T.DateType())
-
-
 def blank_to_empty(c: Column | str) -> Column:
     """Text with NULL shown as ''."""
     return F.coalesce(col(c), F.lit(""))
