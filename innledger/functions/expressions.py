@@ -18,7 +18,6 @@ RATE = T.DecimalType(10, 4)
 SUM_MONEY = T.DecimalType(38, 2)
 
 
-
 def zero_money() -> Column:
     return F.lit(0).cast(MONEY)
 
