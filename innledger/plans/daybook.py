@@ -9,7 +9,7 @@ table instead of re-aggregating per part.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, Site
@@ -44,11 +44,11 @@ def day_book(
     periods = reporting_periods(day_spine(spark, window.date_from, window.date_to), months, window.as_of)
 
     def at(tag: str, shift: int = 0) -> DataFrame:
-        return sums.select(
-            F.date_add("day", shift).alias("_k_" + tag), *[F.col("cum_" + m).alias(f"_{tag}_{m}") for m in names]
+        return sums.selectExpr(
+            f"date_add(day, {shift}) AS _k_{tag}", *[f"cum_{m} AS _{tag}_{m}" for m in names]
         )
 
-    prev = daily.select(F.date_add("day", 1).alias("day"), *[F.col(m).alias("prev_" + m) for m in names])
+    prev = daily.selectExpr("date_add(day, 1) AS day", *[f"{m} AS prev_{m}" for m in names])
     book = (
         periods.join(daily, "day", "left")
         .join(prev, "day", "left")
@@ -59,19 +59,20 @@ def day_book(
         .join(at("dd"), F.col("day") == F.col("_k_dd"), "left")
     )
 
-    def z(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0))
-
-    def span(end_tag: str, start_tag: str, m: str, start: str, end: str) -> Column:
-        return F.when(F.col(start).isNotNull() & F.col(end).isNotNull(), z(f"_{end_tag}_{m}") - z(f"_{start_tag}_{m}"))
+    def span(end_tag: str, start_tag: str, m: str, start: str, end: str) -> str:
+        return (
+            f"CASE WHEN {start} IS NOT NULL AND {end} IS NOT NULL "
+            f"THEN coalesce(_{end_tag}_{m}, 0) - coalesce(_{start_tag}_{m}, 0) END"
+        )
 
-    result = book.select(
+    # One projection call: the expressions are parsed on the JVM rather than built one by one.
+    result = book.selectExpr(
         *periods.columns,
-        *[z(m).alias(m) for m in names],
-        *[z("prev_" + m).alias("prev_" + m) for m in names],
-        *[span("me", "ms", m, "mtd_start", "mtd_end").alias("mtd_" + m) for m in names],
-        *[span("fe", "fs", m, "fy_start", "fy_end").alias("fy_" + m) for m in names],
-        *[span("dd", "ms", m, "mtd_start", "day").alias("mtd_to_day_" + m) for m in names],
-        *[span("dd", "fs", m, "fy_start", "day").alias("fy_to_day_" + m) for m in names],
+        *[f"coalesce({m}, 0) AS {m}" for m in names],
+        *[f"coalesce(prev_{m}, 0) AS prev_{m}" for m in names],
+        *[f"{span('me', 'ms', m, 'mtd_start', 'mtd_end')} AS mtd_{m}" for m in names],
+        *[f"{span('fe', 'fs', m, 'fy_start', 'fy_end')} AS fy_{m}" for m in names],
+        *[f"{span('dd', 'ms', m, 'mtd_start', 'day')} AS mtd_to_day_{m}" for m in names],
+        *[f"{span('dd', 'fs', m, 'fy_start', 'day')} AS fy_to_day_{m}" for m in names],
     )
     return result
