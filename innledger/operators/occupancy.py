@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, Site
 from innledger.functions.calendar import day_spine
 from innledger.functions.expressions import day_of, pct_half_even
-from innledger.operators.calendar_ops import reporting_periods
 from innledger.operators.daily import dense, measures_from, prefix_sums, range_sums, with_previous
-
-# How far before the first reported day a fiscal-year period can start.
-FISCAL_LOOKBACK = timedelta(days=370)
-
+from innledger.operators.daybook import day_book
 
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row table to every row (broadcast equi-join on a constant)."""
@@ -102,19 +98,17 @@ def daily_checkouts(spark: SparkSession, stays: DataFrame, window: ReportWindow
 
 def occupancy_to_date(
     spark: SparkSession, bills: DataFrame, months: DataFrame,
-    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE, daily: DataFrame | None = None,
+    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Month-to-date and fiscal-year-to-date room nights against site capacity, end frozen at as_of."""
-    lo = window.date_from - FISCAL_LOOKBACK
-    hi = max(window.date_to, window.as_of)
-    periods = reporting_periods(day_spine(spark, window.date_from, window.date_to), months, window.as_of)
-    daily = measures_from(spark, daily, bills, lo, hi, ["rc_rooms"], site)
-    sums = prefix_sums(daily, ["rc_rooms"])
-    r = range_sums(periods, "mtd_start", "mtd_end", sums, ["rc_rooms"], "mtd_")
-    r = range_sums(r, "fy_start", "fy_end", sums, ["rc_rooms"], "fy_")
+    """Month-to-date and fiscal-year-to-date room nights against site capacity, end frozen at as_of.
+
+    Read from the day book, so the postings are scanned once and each period sum is a difference
+    of two running totals.
+    """
+    book = day_book(spark, bills, months, window, site, ["rc_rooms"])
     mtd_av = (F.lit(site.capacity) * F.col("mtd_days")).cast("long")
     fy_av = (F.lit(site.capacity) * F.col("fy_days")).cast("long")
-    return r.select(
+    return book.select(
         "day",
         F.col("mtd_rc_rooms").cast("long").alias("mtd_room_nights"),
         mtd_av.alias("mtd_available"),

@@ -16,28 +16,22 @@ from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, Site
 from innledger.functions.calendar import bs_days, bs_month_name, day_spine
 from innledger.functions.expressions import SUM_MONEY, money2, pct_half_even, whole
 from innledger.operators import frontdesk, occupancy, revenue
-from innledger.operators.calendar_ops import reporting_periods, with_bs_date
-from innledger.operators.daily import measures_from, prefix_sums, range_sums, with_previous
-from innledger.plans.daybook import day_book
+from innledger.operators.calendar_ops import with_bs_date
+from innledger.operators.daily import measures_from, with_previous
+from innledger.operators.daybook import day_book
 from innledger.sources.tables import HotelTables
 
 
 def cash_received(
     spark: SparkSession, bills: DataFrame, months: DataFrame,
-    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE, daily: DataFrame | None = None,
+    window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Daily, previous-day and BS month-to-date cash (payment mode 1, any code, no conversion).
 
     Month-to-date runs from the BS month start to the day, or to as_of inside as_of's BS month.
     """
-    lo = window.date_from - timedelta(days=40)
-    hi = max(window.date_to, window.as_of)
-    cash = measures_from(spark, daily, bills, lo, hi, ["cash"], site)
-    sums = prefix_sums(cash, ["cash"])
-    periods = reporting_periods(day_spine(spark, window.date_from, window.date_to), months, window.as_of)
-    mtd = range_sums(periods.select("day", "mtd_start", "mtd_end"), "mtd_start", "mtd_end", sums, ["cash"], "mtd_")
-    out = with_previous(cash, ["cash"]).join(mtd.select("day", "mtd_cash"), "day")
-    return out.select(
+    book = day_book(spark, bills, months, window, site, ["cash"])
+    return book.select(
         "day",
         F.col("cash").cast(SUM_MONEY).alias("cash"),
         F.col("prev_cash").cast(SUM_MONEY).alias("prev_cash"),
