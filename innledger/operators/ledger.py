@@ -181,36 +181,33 @@ def profit_and_loss_by_period(
 ) -> DataFrame:
     """Profit and loss per period from ledger activity, expense classes, payroll and bill revenue.
 
-    payroll_total and bill_revenue have (period, amount); a period missing from them counts 0.
+    payroll_total and bill_revenue have (period, amount); a period missing from one counts 0.
     Net profit is all ledger income (below the line included) less all ledger expenses (OTHER
-    included) less payroll. Bill revenue is informational.
+    included) less payroll. Bill revenue is informational. Income and the three expense classes
+    come from one conditional aggregate over the classified activity.
     """
-    inc = income_split(activity, site)
-    exp = classify_expenses(activity, categories)
-    income = inc.groupBy("period").agg(
-        F.sum("net").alias("gl_revenue"),
-        F.sum(F.when(~F.col("is_below_line"), F.col("net"))).alias("operational_income"),
-        F.sum(F.when(F.col("is_below_line"), F.col("net"))).alias("below_line_income"),
+    classified = activity.join(categories, "code", "left")
+    income = F.col("type") == "I"
+    below = F.col("code").isin(*site.below_line)
+    expense = (F.col("type") == "E") & (F.col("net") != 0)
+    category = F.coalesce(F.col("category"), F.lit(OTHER))
+
+    def total(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("net")))
+
+    ledger_totals = classified.groupBy("period").agg(
+        total(income).alias("gl_revenue"),
+        total(income & ~below).alias("operational_income"),
+        total(income & below).alias("below_line_income"),
+        total(expense & (category == DIRECT)).alias("direct"),
+        total(expense & (category == INDIRECT)).alias("indirect"),
+        total(expense & (category == OTHER)).alias("other_expenses"),
     )
-    expenses = exp.groupBy("period").agg(
-        F.sum(F.when(F.col("category") == DIRECT, F.col("net"))).alias("direct"),
-        F.sum(F.when(F.col("category") == INDIRECT, F.col("net"))).alias("indirect"),
-        F.sum(F.when(F.col("category") == OTHER, F.col("net"))).alias("other_expenses"),
-    )
-    periods = (
-        activity.select("period")
-        .unionByName(payroll_total.select("period"))
-        .unionByName(bill_revenue.select("period"))
-        .distinct()
-    )
-    j = (
-        periods.join(income, "period", "left")
-        .join(expenses, "period", "left")
-        .join(payroll_total.withColumnRenamed("amount", "payroll"), "period", "left")
-        .join(bill_revenue.withColumnRenamed("amount", "bill_revenue"), "period", "left")
+    j = ledger_totals.join(payroll_total.withColumnRenamed("amount", "payroll"), "period", "full").join(
+        bill_revenue.withColumnRenamed("amount", "bill_revenue"), "period", "full"
     )
 
-    def m(c):
+    def m(c: str) -> Column:
         return money2(F.coalesce(F.col(c), F.lit(0)))
 
     total_exp = m("direct") + m("indirect") + m("other_expenses") + m("payroll")
