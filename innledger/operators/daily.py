@@ -4,8 +4,8 @@
   single conditional aggregate (partial aggregation map-side, one shuffle by day). Catalyst prunes
   the measures a report does not select, so each report pays only for what it reads.
 * `dense` left-joins a daily table onto the day spine, so empty days give zeros.
-* `with_previous` adds the previous day's values by an equi-join on the shifted day; this keeps the
-  work partitioned instead of running an unpartitioned window.
+* `with_previous` adds the previous day's values with `lag` over the dense day table (one row per
+  day, so the window stays small whatever the data volume, and the postings are read once).
 * `prefix_sums` and `range_sums` answer "sum over [start, end]" for any number of periods with two
   equi-joins against running totals, instead of a range join of periods against days.
 """
@@ -96,13 +96,14 @@ def dense(spark, daily: DataFrame, lo: date, hi: date, zero_cols: list[str]) ->
 
 
 def with_previous(daily: DataFrame, cols: list[str], prefix: str = "prev_") -> DataFrame:
-    """Add the previous day's value of each column (0 when the previous day is absent)."""
-    prev = daily.select(
-        F.date_add("day", 1).alias("day"), *[F.col(c).alias(prefix + c) for c in cols]
-    )
-    out = daily.join(prev, "day", "left")
-    return out.select(
-        *daily.columns, *[F.coalesce(F.col(prefix + c), F.lit(0)).alias(prefix + c) for c in cols]
+    """Add the previous day's value of each column (0 for the first day).
+
+    `daily` holds one row per consecutive day (a dense spine), so the previous day is the previous
+    row; the window runs over a day-sized table only, and the postings behind it are read once.
+    """
+    w = Window.orderBy("day")
+    return daily.select(
+        *daily.columns, *[F.coalesce(F.lag(c, 1).over(w), F.lit(0)).alias(prefix + c) for c in cols]
     )
 
 
