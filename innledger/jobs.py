@@ -407,3 +407,7 @@ def source_of_business_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def folio_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return folio.folio_balances(folio.master_folio(t.master_bills, t.bills, t.bill_nights), SITE.non_revenue_codes)
+
+
+def guest_nationality_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frontdesk.guest_nationality_mix(_tables(spark, tables_dir).guests, W)
