@@ -1,7 +1,8 @@
 """Runnable jobs: each reads the hotel tables from a folder and runs one report with the site's
 configured window and constants. They are the entry points a scheduler (or `spark-submit`) calls.
 
-Every job takes `(spark, tables_dir)` and returns a DataFrame; nothing is collected to the driver.
+Every job takes `(spark, tables_dir)` and returns a DataFrame; no report brings its data to the
+Spark driver (the snapshot loader only gathers one count per table).
 """
 
 from __future__ import annotations
