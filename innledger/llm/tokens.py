@@ -53,6 +53,10 @@ class UnigramCounter:
         found.make_automaton()
         return found
 
+    @cached_property
+    def unknown_score(self) -> float:
+        return min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
+
     @cached_property
     def segments(self) -> re.Pattern | None:
         """Cuts a text where no piece can cross: before a space that follows another character, and
@@ -62,7 +66,7 @@ class UnigramCounter:
 
     def count_segment(self, text: str) -> int:
         n = len(text)
-        lowest = min(self.scores.values()) - UNKNOWN_PENALTY
+        lowest = self.unknown_score
         best, count, unknown = [0.0] * (n + 1), [0] * (n + 1), [False] * (n + 1)
         matches: list[list[tuple[int, float]]] = [[] for _ in range(n)]
         for end, match in self.automaton.iter(text):
