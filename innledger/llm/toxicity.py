@@ -135,7 +135,7 @@ def learn_lexicon(labelled: DataFrame, training: LexiconTraining = LexiconTraini
     distinct = labelled.filter("text is not null and toxic is not null").groupBy(F.xxhash64("text").alias("key"))
     distinct = distinct.agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
     sides = [distinct.filter(F.col("toxic") == y).sort("key").limit(training.max_per_class) for y in (0, 1)]
-    sample = sides[0].union(sides[1]).persist()
+    sample = sides[0].union(sides[1]).repartition("key").persist()
     try:
         return _learn(sample, training)
     finally:
