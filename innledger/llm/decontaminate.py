@@ -139,11 +139,11 @@ def find_benchmark_matches(
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = [(r["item_id"], r["text"]) for r in part.collect()]  # one block, bounded by block_bytes
-        suffixes = spark.sparkContext.broadcast(TestSuffixes.of(rows, window))
+        suffixes = TestSuffixes.of(rows, window)
 
         @F.pandas_udf(f"n_words bigint, matches array<{MATCH}>")
         def search(texts: pd.Series) -> pd.DataFrame:
-            results = [suffixes.value.search(shard) for shard in _shards(texts)]
+            results = [suffixes.search(shard) for shard in _shards(texts)]
             return pd.DataFrame({
                 "n_words": pd.Series([n for counts, _ in results for n in counts], dtype="int64"),
                 "matches": pd.Series([m for _, lists in results for m in lists], dtype="object"),

@@ -75,7 +75,8 @@ def hamming_links(fingerprints: DataFrame, column: str, max_distance: int) -> Da
     ball = F.explode(F.transform(F.lit(masks), lambda m: F.col("h.value").bitwiseXOR(m)))
     probes = fingerprints.select(F.col(column).alias("a"), halves.alias("h")).select("a", "h.half", ball.alias("value"))
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return probes.join(index, ["half", "value"]).filter((F.col("a") < F.col("b")) & (distance <= max_distance)).select("a", "b")
+    # The planner sizes the lookups as if each fingerprint made one, so it must not choose to broadcast.
+    return probes.join(index.hint("merge"), ["half", "value"]).filter((F.col("a") < F.col("b")) & (distance <= max_distance)).select("a", "b")
 
 
 def simhash_groups(spark: SparkSession, rows: DataFrame, column: str = "fingerprint", max_distance: int = 3) -> DataFrame:

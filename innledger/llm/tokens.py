@@ -112,11 +112,11 @@ def count_tokens(spark: SparkSession, docs: DataFrame, model_path: str) -> DataF
     `model_path` names a SentencePiece file whose pieces and scores are the unigram vocabulary. It is
     read once here and sent to the executors; a vocabulary has a fixed size.
     """
-    model = spark.sparkContext.broadcast(UnigramCounter.from_sentencepiece(model_path))
+    model = UnigramCounter.from_sentencepiece(model_path)
 
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counted = model.value.counter()
+        counted = model.counter()
         for texts in batches:
             yield pd.Series([counted(t) for t in texts], dtype="int64")
 
