@@ -8,20 +8,18 @@ Spark driver (the snapshot loader only gathers one count per table).
 from __future__ import annotations
 
 import hashlib
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW
-from innledger.functions.calendar import latest_fiscal_start, stand_in_months_covering
+from innledger.functions.calendar import latest_fiscal_start, stand_in_bs_months
 from innledger.functions.expressions import day_of
 from innledger.operators import calendar_ops, folio, frontdesk, ledger, occupancy, revenue, search
 from innledger.plans import finance, reports
 from innledger.session import work_dir
-from innledger.functions.conform import clean_code
+from innledger.functions.conform import clean_code, conform
 from innledger.sources import snapshots
-from innledger.sources.tables import HotelTables, read_raw
+from innledger.sources.tables import HotelTables, file_version, read_raw, table_path
 from innledger.streaming import live
 
 W = DEFAULT_WINDOW
@@ -33,9 +31,9 @@ def _tables(spark: SparkSession, tables_dir: str) -> HotelTables:
 
 
 def _months(spark: SparkSession) -> DataFrame:
-    """The BS month table used by the jobs: the synthetic stand-in, built by rule, for the years
-    the reports can touch (the window, its fiscal-year look-back and the reporting day)."""
-    return stand_in_months_covering(spark, W.date_from - timedelta(days=400), max(W.date_to, W.as_of))
+    """The BS month table used by the jobs: the whole synthetic stand-in, built by rule, since
+    postings of any year may need a label."""
+    return stand_in_bs_months(spark)
 
 
 def _pnl_range():
@@ -151,8 +149,7 @@ def occupancy_to_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def range_occupancy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     periods = occupancy.rolling_periods(spark, W)
-    lo = W.date_from - timedelta(days=40)
-    return occupancy.range_occupancy(spark, t.bills, t.rooms, periods, lo, W.date_to, SITE).orderBy("day", "period")
+    return occupancy.range_occupancy(spark, t.bills, t.rooms, periods, SITE).orderBy("day", "period")
 
 
 def live_occupancy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,14 +373,14 @@ def table_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_daily_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "live_daily_kpis", _run_id(tables_dir, live.KPI_DEFINITION))
+    base = work_dir(spark, "live_daily_kpis", _run_id(tables_dir, live.KPI_DEFINITION + file_version(spark, tables_dir, "bills")))
     stream = live.stream_table(spark, tables_dir, "bills")
     live.run_live_daily_kpis(spark, stream, f"{base}/daily", f"{base}/checkpoint", SITE)
     return live.read_daily_kpis(spark, f"{base}/daily")
 
 
 def live_room_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "live_room_status", _run_id(tables_dir, live.ROOM_STATUS_DEFINITION))
+    base = work_dir(spark, "live_room_status", _run_id(tables_dir, live.ROOM_STATUS_DEFINITION + file_version(spark, tables_dir, "rooms")))
     stream = live.stream_table(spark, tables_dir, "rooms")
     live.run_live_room_status(spark, stream, f"{base}/counts", f"{base}/checkpoint")
     return live.read_rack_counts(spark, f"{base}/counts")
@@ -393,7 +390,11 @@ def live_room_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def room_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.room_kpis(spark, _tables(spark, tables_dir).bills, W, SITE)
+    return revenue.room_kpis(spark, _tables(spark, tables_dir).bills, _tables(spark, tables_dir).rooms, W, SITE)
+
+
+def room_type_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frontdesk.room_type_rates(conform(spark.read.parquet(table_path(spark, tables_dir, "room_types"))))
 
 
 def void_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,13 +127,30 @@ def read_json_lines(spark, path: str) -> DataFrame:
 
 
 def folio_balances(folio: DataFrame, non_revenue_codes: tuple[str, ...]) -> DataFrame:
-    """Per master bill: folio lines, charges (lines with a revenue code or no code), credits (lines
-    with a payment, advance or transfer code) and the balance, charges minus credits."""
-    credit = F.col("code").isin(*non_revenue_codes)
-    return folio.groupBy("master_bill_id").agg(
+    """Per master bill: folio lines, charges, credits and the balance still open.
+
+    Charges are the lines with a revenue code, or none, that are not settled: those paid at once
+    (pay mode 1 or 2) and complimentary ones (3) are left out. A night that stands in the folio both
+    as a posting and as a nightly charge counts once, by its posting; postings up to noon belong to
+    the night before. Credits are the lines with a payment, advance or transfer code.
+    """
+    credit = F.coalesce(F.col("code").isin(*non_revenue_codes), F.lit(False))
+    room = F.coalesce(F.col("code") == "RC", F.lit(False))
+    open_ = ~F.col("pay_mode").isin("1", "2", "3")
+    night = F.when(room, F.date_sub("day", (F.col("time") < "12:00").cast("int")))
+    nightly = F.col("source") == "night"
+    amount = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("amount"))), F.lit(0))
+    by_night = folio.groupBy("master_bill_id", night.alias("night"), F.when(room, F.col("room_no")).alias("room_no")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.when(~credit | F.col("code").isNull(), F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("charges"),
-        F.coalesce(F.sum(F.when(credit, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("credits"),
+        amount(~credit & open_ & ~nightly).alias("posted"),
+        amount(nightly).alias("nightly"),
+        F.max(room & ~nightly).alias("has_posting"),
+        amount(credit).alias("credits"),
+    )
+    charged = F.col("posted") + F.when(F.col("has_posting"), 0).otherwise(F.col("nightly"))
+    money = "decimal(38,2)"
+    return by_night.groupBy("master_bill_id").agg(
+        F.sum("lines").alias("lines"), F.sum(charged).cast(money).alias("charges"), F.sum("credits").cast(money).alias("credits")
     ).select(
-        "master_bill_id", "lines", "charges", "credits", (F.col("charges") - F.col("credits")).cast("decimal(38,2)").alias("balance")
+        "master_bill_id", "lines", "charges", "credits", (F.col("charges") - F.col("credits")).cast(money).alias("balance")
     ).orderBy("master_bill_id")

@@ -1,4 +1,4 @@
--- Per master bill: folio lines, charges, credits and balance.
+-- Per master bill: folio lines, unsettled charges (each night once), credits and open balance.
 WITH f AS (
 WITH ws AS (SELECT (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS s), b AS (
   SELECT trim(bill_no, (SELECT s FROM ws)) AS bill_no, bill_ts, upper(trim(code, (SELECT s FROM ws))) AS code, upper(trim(room_no, (SELECT s FROM ws))) AS room_no, total, room_charge,
@@ -30,8 +30,16 @@ SELECT master_bill_id,
 FROM lines 
 )
 SELECT master_bill_id, count(*) AS lines,
-       coalesce(sum(CASE WHEN code IS NULL OR code NOT IN ('ACR', 'PMT', 'RCT', 'MB', 'CR', 'ADV', 'CADV') THEN amount END), 0) AS charges,
-       coalesce(sum(CASE WHEN code IN ('ACR', 'PMT', 'RCT', 'MB', 'CR', 'ADV', 'CADV') THEN amount END), 0) AS credits,
-       coalesce(sum(CASE WHEN code IS NULL OR code NOT IN ('ACR', 'PMT', 'RCT', 'MB', 'CR', 'ADV', 'CADV') THEN amount END), 0)
-       - coalesce(sum(CASE WHEN code IN ('ACR', 'PMT', 'RCT', 'MB', 'CR', 'ADV', 'CADV') THEN amount END), 0) AS balance
-FROM f GROUP BY master_bill_id ORDER BY master_bill_id
+       coalesce(sum(amount) FILTER (WHERE charge), 0) AS charges,
+       coalesce(sum(amount) FILTER (WHERE credit), 0) AS credits,
+       coalesce(sum(amount) FILTER (WHERE charge), 0) - coalesce(sum(amount) FILTER (WHERE credit), 0) AS balance
+FROM (
+  SELECT *, coalesce(code IN ('ACR', 'PMT', 'RCT', 'MB', 'CR', 'ADV', 'CADV'), false) AS credit,
+         NOT credit AND pay_mode NOT IN ('1', '2', '3') AND NOT (source = 'night' AND EXISTS (
+           SELECT 1 FROM f AS p
+           WHERE p.master_bill_id = f.master_bill_id AND p.source = 'posting' AND p.code = 'RC'
+             AND p.room_no IS NOT DISTINCT FROM f.room_no
+             AND CAST(p.day + CAST(p.time AS TIME) - INTERVAL 12 HOUR AS DATE)
+               = CAST(f.day + CAST(f.time AS TIME) - INTERVAL 12 HOUR AS DATE))) AS charge
+  FROM f)
+GROUP BY master_bill_id ORDER BY master_bill_id

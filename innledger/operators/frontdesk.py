@@ -298,15 +298,13 @@ def source_of_business(
 
 def guest_nationality_mix(guests: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Registered guests arriving in the window, per arrival month and nationality (country when
-    the nationality is missing or blank, '' when both are): guests, guest nights (departure day
-    minus arrival day, never below 0) and pax (NULL or 0 counts 1)."""
+    the nationality is missing or blank, '' when both are): guests and guest nights (departure day
+    minus arrival day, never below 0). Room sharers are guests of their own."""
     arr = day_of("arrival_ts")
     g = guests.filter(arr.between(F.lit(window.date_from), F.lit(window.date_to)))
     nationality = F.coalesce(nonblank("nationality"), nonblank("country"), F.lit(""))
     nights = F.greatest(F.coalesce(F.datediff(day_of("departure_ts"), arr), F.lit(0)), F.lit(0))
-    pax = F.when(F.col("pax").isNull() | (F.col("pax") == 0), F.lit(1)).otherwise(F.col("pax"))
     return g.groupBy(F.date_format(arr, "yyyy-MM").alias("month"), nationality.alias("nationality")).agg(
         F.count(F.lit(1)).alias("guests"),
         F.sum(nights).cast("long").alias("guest_nights"),
-        F.sum(pax).cast("long").alias("pax"),
     ).orderBy("month", "nationality")

@@ -121,17 +121,20 @@ def occupancy_to_date(
 
 def range_occupancy(
     spark: SparkSession, bills: DataFrame, rooms: DataFrame, periods: DataFrame,
-    lo: date, hi: date, site: Site = DEFAULT_SITE, daily: DataFrame | None = None,
+    site: Site = DEFAULT_SITE, daily: DataFrame | None = None,
 ) -> DataFrame:
     """Room nights, available nights and percent for arbitrary periods.
 
     periods has `start` (text 'yyyy-MM-dd') and `end` (date); every live RC row counts, with the
-    room-table capacity. [lo, hi] must cover every valid period. A missing or invalid start gives 0
+    room-table capacity. Postings are read from the first start to the last end. A missing or invalid start gives 0
     in every measure; missing_days is always 0.
     """
-    daily = measures_from(spark, daily, bills, lo, hi, ["rc_rows"], site)
-    sums = prefix_sums(daily, ["rc_rows"])
     p = periods.withColumn("_start", F.try_to_date(F.col("start"), "yyyy-MM-dd"))
+    lo, hi = p.filter("_start <= end").agg(F.min("_start"), F.max("end")).first()
+    if lo is None:  # no valid period: any day will do
+        lo = hi = date(2000, 1, 1)
+    daily = measures_from(spark, daily, bills, lo - timedelta(days=1), hi, ["rc_rows"], site)
+    sums = prefix_sums(daily, ["rc_rows"])
     r = with_one_row(range_sums(p, "_start", "end", sums, ["rc_rows"], "occ_"), room_capacity(rooms, site))
     valid = F.col("_start").isNotNull()
     total = F.when(valid, F.col("capacity") * (F.datediff(F.col("end"), F.col("_start")) + 1)).otherwise(0)

@@ -37,6 +37,7 @@ from innledger.functions.expressions import (
     shown_rate,
     whole,
 )
+from innledger.operators.occupancy import room_capacity, with_one_row
 from innledger.operators.daily import bill_measure_columns, live_bills_between, measures_from, with_previous
 
 DEPARTMENTS = ["room", "meal_plan", "food", "beverage", "spa", "laundry", "misc"]
@@ -372,26 +373,26 @@ def dish_report(
 
 
 def room_kpis(
-    spark: SparkSession, bills: DataFrame, window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
+    spark: SparkSession, bills: DataFrame, rooms: DataFrame, window: ReportWindow = DEFAULT_WINDOW, site: Site = DEFAULT_SITE,
     daily: DataFrame | None = None,
 ) -> DataFrame:
     """Daily average daily rate (room sales per room night) and revenue per available room.
 
     Room sales follow the dashboard policy (room charge, converted when foreign); room nights are
-    live room-charge rows with a room number; available rooms are the site's capacity. Both rates
+    the same live room-charge rows; available rooms are those of the room table. Both rates
     are rounded half-even to 2 decimals; ADR is 0 on a day without room nights.
     """
-    d = measures_from(spark, daily, bills, window.date_from, window.date_to, ["room", "rc_rooms"], site)
+    d = measures_from(spark, daily, bills, window.date_from, window.date_to, ["room", "rc_rows"], site)
     # The quotient keeps 14 places, so rounding it half-even to 2 places is exact for any divisor
     # below 2e8 (a six-place amount over n is never within 1e-14 of a tie unless it is one).
     room = F.col("room").cast("decimal(30,6)")
-    adr = F.when(F.col("rc_rooms") == 0, F.lit(0)).otherwise(room / F.col("rc_rooms").cast("decimal(10,0)"))
-    return d.select(
+    adr = F.when(F.col("rc_rows") == 0, F.lit(0)).otherwise(room / F.col("rc_rows").cast("decimal(10,0)"))
+    return with_one_row(d, room_capacity(rooms, site)).select(
         "day",
-        F.col("rc_rooms").alias("room_nights"),
+        F.col("rc_rows").alias("room_nights"),
         money2(F.col("room")).alias("room_sales"),
         money2(adr).alias("adr"),
-        money2(room / F.lit(site.capacity).cast("decimal(10,0)")).alias("revpar"),
+        money2(room / F.col("capacity").cast("decimal(10,0)")).alias("revpar"),
     ).orderBy("day")
 
 

@@ -1,4 +1,4 @@
--- Daily average daily rate and revenue per available room (27 rooms).
+-- Daily average daily rate and revenue per available room (rooms of the room table).
 WITH ws AS (SELECT (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS s), b AS (
   SELECT trim(bill_no, (SELECT s FROM ws)) AS bill_no, bill_ts, upper(trim(code, (SELECT s FROM ws))) AS code, upper(trim(room_no, (SELECT s FROM ws))) AS room_no, total, room_charge,
          plan_amount, upper(trim(currency, (SELECT s FROM ws))) AS currency, fx_rate, vat, tax, discount, comp_amount, cash_amount,
@@ -9,10 +9,10 @@ WITH ws AS (SELECT (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) ||
 lb AS (SELECT *, CAST(bill_ts AS DATE) AS day FROM b WHERE is_void IS NULL OR is_void = false), days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2023-07-01', DATE '2025-07-01', INTERVAL 1 DAY) t(d)),
 agg AS (SELECT day,
           sum(CASE WHEN code = 'RC' THEN coalesce(room_charge, 0) * CASE WHEN (currency IS NOT NULL AND currency <> 'NRS') THEN coalesce(fx_rate, 1) ELSE 1 END END) AS room,
-          count(CASE WHEN code = 'RC' AND room_no IS NOT NULL THEN 1 END) AS rn
+          count(CASE WHEN code = 'RC' THEN 1 END) AS rn
         FROM lb GROUP BY day),
 e AS (SELECT d.day, coalesce(room, 0) AS room, coalesce(rn, 0) AS rn FROM days d LEFT JOIN agg USING (day))
 SELECT day, rn AS room_nights, round_even(room, 2) AS room_sales,
        CASE WHEN rn = 0 THEN 0 ELSE sign(CAST(room * 1000000 AS HUGEINT)) * CAST((abs(CAST(room * 1000000 AS HUGEINT)) // ((rn) * 10000)) + CASE WHEN 2 * (abs(CAST(room * 1000000 AS HUGEINT)) % ((rn) * 10000)) > ((rn) * 10000) OR (2 * (abs(CAST(room * 1000000 AS HUGEINT)) % ((rn) * 10000)) = ((rn) * 10000) AND (abs(CAST(room * 1000000 AS HUGEINT)) // ((rn) * 10000)) % 2 = 1) THEN 1 ELSE 0 END AS DECIMAL(38, 2)) / 100 END AS adr,
-       sign(CAST(room * 1000000 AS HUGEINT)) * CAST((abs(CAST(room * 1000000 AS HUGEINT)) // ((27) * 10000)) + CASE WHEN 2 * (abs(CAST(room * 1000000 AS HUGEINT)) % ((27) * 10000)) > ((27) * 10000) OR (2 * (abs(CAST(room * 1000000 AS HUGEINT)) % ((27) * 10000)) = ((27) * 10000) AND (abs(CAST(room * 1000000 AS HUGEINT)) // ((27) * 10000)) % 2 = 1) THEN 1 ELSE 0 END AS DECIMAL(38, 2)) / 100 AS revpar
-FROM e ORDER BY day
+       sign(CAST(room * 1000000 AS HUGEINT)) * CAST((abs(CAST(room * 1000000 AS HUGEINT)) // ((cap) * 10000)) + CASE WHEN 2 * (abs(CAST(room * 1000000 AS HUGEINT)) % ((cap) * 10000)) > ((cap) * 10000) OR (2 * (abs(CAST(room * 1000000 AS HUGEINT)) % ((cap) * 10000)) = ((cap) * 10000) AND (abs(CAST(room * 1000000 AS HUGEINT)) // ((cap) * 10000)) % 2 = 1) THEN 1 ELSE 0 END AS DECIMAL(38, 2)) / 100 AS revpar
+FROM e, (SELECT CASE WHEN count(*) = 0 THEN 27 ELSE count(*) END AS cap FROM rooms) ORDER BY day

@@ -94,7 +94,7 @@ def occupancy_report(
     """Daily occupancy report: rooms, pax, checkouts and cash for the day and the day before, with
     month- and fiscal-year-to-day figures counted against the room table (all live room-charge
     rows; a day outside the calendar gives 0 period figures)."""
-    book = occupancy.with_one_row(day_book(spark, t.bills, months, window, site), occupancy.room_capacity(t.rooms, site))
+    book = occupancy.with_one_row(day_book(spark, t.bills, months, window, site, ["rc_rows", "cash"]), occupancy.room_capacity(t.rooms, site))
     cap = F.col("capacity")
 
     def period(prefix: str, start: str):

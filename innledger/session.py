@@ -41,8 +41,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="innledger-checkpoints-")
-        spark.conf.set(_WORK_DIR_KEY, current)
+        # The setting itself is fixed once a session runs; the context keeps the folder instead.
         spark.sparkContext.setCheckpointDir(current)
+        current = spark.sparkContext.getCheckpointDir()
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current

@@ -71,7 +71,7 @@ def load_hotel_tables(
 
 def conform_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw table with the shared clean-up applied; row count and types unchanged."""
-    return conform(read_raw(spark, source_dir, name))
+    return conform(read_raw(spark, source_dir, name)).drop(PARTITION_COLUMN)
 
 
 def table_sample(df: DataFrame, n: int = 5, where: Column | None = None, order: list[Column] | None = None) -> DataFrame:

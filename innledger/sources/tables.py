@@ -29,6 +29,14 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def file_version(spark: SparkSession, folder: str, name: str) -> str:
+    """Length and modification time of a table stored as one file, so that a replaced file is told
+    from the one before; empty for a folder, whose files arrive one by one and stay as they are."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(spark, folder, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return "" if status.isDirectory() else f"|{status.getLen()}|{status.getModificationTime()}"
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table and check its schema; columns are returned in declared order."""
     df = spark.read.parquet(table_path(spark, folder, name))
