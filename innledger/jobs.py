@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW
 from innledger.functions.calendar import latest_fiscal_start, stand_in_bs_months
 from innledger.functions.expressions import day_of
-from innledger.operators import calendar_ops, folio, frontdesk, ledger, occupancy, revenue, search
+from innledger.operators import (
+    books, calendar_ops, dining, folio, frontdesk, ledger, occupancy, revenue, roomplan, search,
+)
 from innledger.plans import finance, reports
 from innledger.session import work_dir
 from innledger.functions.conform import clean_code, conform
@@ -413,3 +415,52 @@ def folio_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def guest_nationality_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frontdesk.guest_nationality_mix(_tables(spark, tables_dir).guests, W)
+
+
+# ---- room planning, dishes and the month's close -------------------------------------------
+
+
+def double_bookings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return roomplan.double_bookings(t.stays, t.rooms)
+
+
+def missing_room_charges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return roomplan.missing_room_charges(t.stays, t.rooms, t.bills, t.bill_nights, W)
+
+
+def room_availability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return roomplan.room_availability(t.stays, t.rooms, t.optional("room_types"), W.as_of)
+
+
+def assign_rooms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return roomplan.assign_rooms(spark, t.stays, t.rooms, t.optional("room_types"), W.as_of)
+
+
+def balance_sheet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return books.balance_sheet(spark, t.gl_lines, t.accounts)
+
+
+def ledger_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    out = work_dir(spark, "ledger_close")
+    return books.ledger_close(spark, t.gl_lines, t.accounts, t.store_transactions, t.journal_vouchers, out)
+
+
+def clean_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return books.clean_postings(spark, _tables(spark, tables_dir).bills, work_dir(spark, "clean_postings"), SITE)
+
+
+def dish_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    tables = (t.optional(name) for name in ("bill_items", "menu", "covers"))
+    return revenue.dish_report(*tables, W.date_from, W.date_to, "All")
+
+
+def dish_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return dining.dish_pairs(spark, t.optional("bill_items"), t.optional("menu"))
