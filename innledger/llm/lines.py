@@ -16,8 +16,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WIND
 
     Windows overlap and skip blank lines; lines are compared without the spaces around them. The
     first place is the one with the smallest doc_id (NULL first), then the smallest line number.
-    All lines that a later occurrence covers are removed. Texts of fewer lines than a window have no
-    window and stay whole. Rows with equal doc_id and text count as one document and stay alike.
+    All lines that a later occurrence covers are removed. A text of fewer lines is one window by itself,
+    so of short texts that are alike throughout the first stays. Rows with equal doc_id and text count as one document and stay alike.
 
     Returns doc_id, text (without the removed lines; NULL for a NULL text), n_lines (lines with a
     word) and n_removed, a row for each row. Only hashes and positions are grouped across documents,
@@ -28,12 +28,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WIND
 
     def windows(w):
         return F.transform(
-            F.slice(w, 1, F.greatest(F.size(w) - (window - 1), F.lit(0))),
+            F.slice(w, 1, F.greatest(F.size(w) - (window - 1), F.least(F.size(w), F.lit(1)), F.lit(0))),
             lambda x, k: F.struct(
                 # Two hashes: over a large corpus single 64-bit hashes of different passages do meet.
                 *(F.xxhash64(F.lit(salt), *(F.get(w, k + j)["line"] for j in range(window))).alias(name)
                   for salt, name in ((1, "h1"), (2, "h2"))),
-                F.array(*(F.get(w, k + j)["i"] for j in range(window))).alias("covers"),
+                F.array_compact(F.array(*(F.get(w, k + j)["i"] for j in range(window)))).alias("covers"),
             ),
         )
 

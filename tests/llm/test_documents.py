@@ -163,9 +163,9 @@ def test_places_are_a_permutation(spark):
 
 
 def test_repeated_lines_go_but_for_the_first(spark, random_texts):
-    texts = ["a\nb\nc\nd", "x\n b\n\nc \nd\ny", "b\nc", "a\nb\nc\nd\nq", None, ""]
+    texts = ["a\nb\nc\nd", "x\n b\n\nc \nd\ny", "b\nc", "a\nb\nc\nd\nq", None, "", " b\n\nc", "b"]
     rows = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(spark, documents(spark, texts)).collect()}
-    assert rows == {0: (texts[0], 0), 1: ("x\n\ny", 3), 2: ("b\nc", 0), 3: ("q", 4), 4: (None, 0), 5: ("", 0)}
+    assert rows == {0: (texts[0], 0), 1: ("x\n\ny", 3), 2: ("b\nc", 0), 3: ("q", 4), 4: (None, 0), 5: ("", 0), 6: ("", 2), 7: ("b", 0)}
     left = drop_repeated_lines(spark, documents(spark, random_texts)).collect()
     seen = Counter(w for r in left for w in set(windows([x.strip() for x in (r.text or "").split("\n") if x.strip()], 3)))
     first = {w for t in random_texts for w in windows([x.strip() for x in (t or "").split("\n") if x.strip()], 3)}
