@@ -363,8 +363,7 @@ def conform_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_hotel_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = work_dir(spark, "snapshots", _run_id(tables_dir))
-    return snapshots.load_hotel_tables(spark, tables_dir, out)
+    return snapshots.load_hotel_tables(spark, tables_dir, work_dir(spark, "snapshots"))
 
 
 def table_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,14 +374,14 @@ def table_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_daily_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "live_daily_kpis", _run_id(tables_dir, live.KPI_DEFINITION + file_version(spark, tables_dir, "bills")))
+    base = work_dir(spark, "live_daily_kpis", _run_id(tables_dir, live.KPI_DEFINITION + "|versions" + file_version(spark, tables_dir, "bills")))
     stream = live.stream_table(spark, tables_dir, "bills")
     live.run_live_daily_kpis(spark, stream, f"{base}/daily", f"{base}/checkpoint", SITE)
     return live.read_daily_kpis(spark, f"{base}/daily")
 
 
 def live_room_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "live_room_status", _run_id(tables_dir, live.ROOM_STATUS_DEFINITION + file_version(spark, tables_dir, "rooms")))
+    base = work_dir(spark, "live_room_status", _run_id(tables_dir, live.ROOM_STATUS_DEFINITION + "|versions" + file_version(spark, tables_dir, "rooms")))
     stream = live.stream_table(spark, tables_dir, "rooms")
     live.run_live_room_status(spark, stream, f"{base}/counts", f"{base}/checkpoint")
     return live.read_rack_counts(spark, f"{base}/counts")

@@ -42,4 +42,4 @@ def report_json(
 
 def write_json_lines(docs: DataFrame, path: str) -> None:
     """Write one document per line as text files (one file set per run, replacing the folder)."""
-    docs.select("doc").write.mode("overwrite").text(path)
+    docs.select("doc").write.text(path)

@@ -1,15 +1,15 @@
 """Loading raw hotel tables into conformed snapshot tables, and inspecting tables.
 
 `load_hotel_tables` checks every table's schema before writing anything, conforms each row and
-overwrites one snapshot per table; posting tables are partitioned by posting month so later
-reports prune months. Rerunning on the same input leaves the same snapshots.
+writes one snapshot per table into a new folder, so readers of earlier snapshots are not disturbed;
+posting tables are partitioned by posting month so later reports prune months.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +37,10 @@ def load_hotel_tables(
     spark: SparkSession, source_dir: str, snapshot_dir: str, names: list[str] | None = None,
     parallelism: int = 4,
 ) -> DataFrame:
-    """Check, conform and write every hotel table; one result row per table.
+    """Check, conform and write every hotel table under `snapshot_dir`; one result row per table.
+
+    Each raw table is read once: its rows are counted while they are written. A table that already
+    has a snapshot in the folder is an error.
 
     Columns: table_name, rows_read, rows_written, suspect_rows.
     """
@@ -46,20 +49,21 @@ def load_hotel_tables(
 
     def load(name: str) -> tuple[str, int, int, int]:
         raw = raws[name]
-        stats = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(_suspect(raw)).alias("s")).first()
+        stats = Observation(f"read {name}")
         target = f"{snapshot_dir.rstrip('/')}/{name}"
-        conformed = conform(raw)
+        conformed = conform(raw.observe(stats, F.count(F.lit(1)).alias("n"), F.count_if(_suspect(raw)).alias("s")))
         ts = POSTING_TIME_COLUMNS.get(name)
         if ts:
             # Month partitions for pruning; rows sorted by time inside each file so Parquet row
             # groups carry tight min/max statistics for the posting-window filters.
-            conformed = conformed.withColumn(PARTITION_COLUMN, F.date_format(ts, "yyyy-MM"))
+            # Rebalancing gathers a month into few files, however many tasks read the table.
+            conformed = conformed.withColumn(PARTITION_COLUMN, F.date_format(ts, "yyyy-MM")).hint("rebalance", PARTITION_COLUMN)
             writer = conformed.sortWithinPartitions(PARTITION_COLUMN, ts).write.partitionBy(PARTITION_COLUMN)
         else:
             writer = conformed.write
-        writer.mode("overwrite").parquet(target)
+        writer.parquet(target)
         written = spark.read.parquet(target).count()
-        return name, int(stats["n"]), int(written), int(stats["s"])
+        return name, int(stats.get["n"]), int(written), int(stats.get["s"])
 
     # Tables are independent, so their jobs run concurrently and share the cluster.
     with ThreadPoolExecutor(max_workers=min(parallelism, len(names))) as pool:

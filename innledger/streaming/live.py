@@ -23,6 +23,7 @@ from innledger.operators.daily import bill_measure_columns
 from innledger.operators.frontdesk import rack_counts
 from innledger.sources.schemas import TABLE_SCHEMAS
 from innledger.sources.tables import path_exists
+from innledger.sources.versions import latest_version, versions_of
 
 KPI_MEASURES = ["room", "meal_plan", "food", "beverage", "spa", "laundry", "misc", "rc_rooms", "cash"]
 
@@ -57,13 +58,6 @@ def daily_kpi_stream(postings: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
     return live.withColumn("day", day_of("bill_ts")).groupBy("day").agg(*[cols[n].alias(n) for n in KPI_MEASURES])
 
 
-def _replace_table(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(sink)
-
-    return write
-
-
 def run_live_daily_kpis(
     spark: SparkSession, postings: DataFrame, sink: str, checkpoint: str, site: Site = DEFAULT_SITE,
     available_now: bool = True,
@@ -72,7 +66,7 @@ def run_live_daily_kpis(
     query = (
         daily_kpi_stream(postings, site)
         .writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(sink))
+        .foreachBatch(versions_of(spark, sink, lambda batch: batch.coalesce(1)))
         .option("checkpointLocation", checkpoint)
     )
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
@@ -84,7 +78,7 @@ def run_live_daily_kpis(
 
 def read_daily_kpis(spark: SparkSession, sink: str) -> DataFrame:
     """The daily KPI table as written by the stream, with money rounded for display."""
-    d = spark.read.parquet(sink)
+    d = spark.read.parquet(latest_version(spark, sink))
     return d.select(
         F.col("day").cast("date").alias("day"),
         *[money2(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in KPI_MEASURES[:7]],
@@ -110,13 +104,6 @@ def room_status_stream(rooms: DataFrame, order_cols: list[str] | None = None) ->
     )
 
 
-def _write_counts(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rack_counts(batch).write.mode("overwrite").parquet(sink)
-
-    return write
-
-
 def run_live_room_status(
     spark: SparkSession, rooms: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
     order_cols: list[str] | None = None,
@@ -125,7 +112,7 @@ def run_live_room_status(
     query = (
         room_status_stream(rooms, order_cols)
         .writeStream.outputMode("complete")
-        .foreachBatch(_write_counts(sink))
+        .foreachBatch(versions_of(spark, sink, rack_counts))
         .option("checkpointLocation", checkpoint)
     )
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="2 minutes")
@@ -136,5 +123,5 @@ def run_live_room_status(
 
 
 def read_rack_counts(spark: SparkSession, sink: str) -> DataFrame:
-    d = spark.read.parquet(sink)
+    d = spark.read.parquet(latest_version(spark, sink))
     return d.select(*[F.col(c).cast("long").alias(c) for c in RACK_COLUMNS])

@@ -17,7 +17,7 @@ from innledger.sources.tables import read_raw
 def snapshot_dir(spark, small_dir):
     out = tempfile.mkdtemp(prefix="snap-")
     first = snapshots.load_hotel_tables(spark, small_dir, out).collect()
-    again = snapshots.load_hotel_tables(spark, small_dir, out).collect()
+    again = snapshots.load_hotel_tables(spark, small_dir, tempfile.mkdtemp(prefix="snap-")).collect()
     assert first == again
     assert all(r["rows_read"] == r["rows_written"] for r in first)
     return out
