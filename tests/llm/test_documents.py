@@ -193,6 +193,17 @@ def test_long_conversations_are_cut_into_sections(spark):
     assert len(rows) == 8 and {r.n_turns for r in rows} == {50}
 
 
+def test_only_named_speakers_get_a_perspective(spark):
+    """Made-up talks in which a speaker is called `unknown` or missing."""
+    said = [(1, 0, "unknown", "x"), (1, 1, None, "y"), (2, 0, "system", "s"), (2, 1, None, "z"), (3, 0, "Ann", "a"), (3, 1, None, "b")]
+    turns = spark.createDataFrame(said, "conv_id bigint, turn bigint, role string, text string")
+    rows = {(r.conv_id, r.perspective): r for r in rotate_perspectives(turns).collect()}
+    assert set(rows) == {(1, "unknown"), (3, "Ann")}
+    named = rows[1, "unknown"]
+    assert named.text == "<|start|>assistant\nx<|end|>\n<|start|>user name=unknown\ny<|end|>\n"
+    assert [named.text[m.start : m.start + m.length] for m in named.mask] == ["x<|end|>\n"]
+
+
 def test_later_sections_open_with_their_scene_and_what_was_said_before(spark):
     """A made-up talk of 100 turns with gaps in its numbering; the scene is set at the start and changes."""
     scenes = {0, 1, 23, 45, 71}
