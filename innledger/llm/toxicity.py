@@ -48,6 +48,8 @@ def _unmask(word: str) -> str:
 class Lexicon:
     """Weighted word beginnings, phrases that excuse them, and the scale of the score.
 
+    A term that ends with a space is a whole word.
+
     The weights of a text's matches are summed (the largest one for each word), and the sum is
     divided by a power of the text's length; `offset` and `slope` turn its logarithm into a chance.
     """
@@ -97,9 +99,12 @@ class LexiconTraining:
 
     # Labelled documents to learn from, of each class.
     max_per_class: int = 10_000
-    # Lengths of word beginnings that may become terms; whole words up to the longest count too.
+    # Lengths of word beginnings that may become terms; shorter words may as whole words.
     term_lengths: tuple[int, int] = (4, 12)
-    # A term stands in this share of the toxic documents, and in three, at least.
+    # A term follows so many different words in toxic documents, however many documents there are. Near
+    # copies of one toxic document repeat its harmless words too, but mostly after the same word.
+    min_toxic_settings: int = 5
+    # A term that follows fewer words stands in this share of the toxic documents, and in three, at least.
     min_toxic_share: float = 0.01
     # Logarithm of how much likelier a term is in a toxic document than in another.
     min_weight: float = 3.0
@@ -149,22 +154,28 @@ def _learn(sample: DataFrame, training: LexiconTraining) -> Lexicon:
 
     @F.pandas_udf("array<string>")
     def words_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list(set(fold_words(t))))
+        return texts.map(lambda t: _words_in_setting(fold_words(t)))
 
     toxic = F.sum("toxic").alias("toxic")
-    words = sample.select("toxic", F.explode(words_of("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"), toxic)
+    words = (
+        sample.select("toxic", F.explode(words_of("text")).alias("found")).groupBy("found").agg(F.count("*").alias("n"), toxic)
+        .groupBy(F.substring_index("found", " ", -1).alias("word"))
+        .agg(F.sum("n").alias("n"), toxic, F.count_if(F.col("toxic") > 0).alias("settings"))
+    )
     shortest, longest = training.term_lengths
     begins = F.transform(
         F.sequence(F.lit(shortest), F.least(F.length("word"), F.lit(longest))), lambda n: F.substring("word", F.lit(1), n)
     )
+    whole = F.array(F.concat("word", F.lit(" ")))
     terms = (
-        words.filter(F.length("word") >= shortest).select("n", "toxic", F.explode(begins).alias("term"))
-        .groupBy("term").agg(F.sum("n").alias("n"), toxic)
+        words.select("n", "toxic", "settings", F.explode(F.when(F.length("word") < shortest, whole).otherwise(begins)).alias("term"))
+        .groupBy("term").agg(F.sum("n").alias("n"), toxic, F.sum("settings").alias("settings"))
     )
     odds = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("n") - F.col("toxic") + 0.5) / (sizes.get(0, 0) + 1))
-    least = max(3, training.min_toxic_share * sizes[1])
+    often = F.col("toxic") >= max(3, training.min_toxic_share * sizes[1])
     chosen = (
-        terms.filter(F.col("toxic") >= least).withColumn("weight", odds).filter(F.col("weight") >= training.min_weight)
+        terms.filter(often | (F.col("settings") >= training.min_toxic_settings))
+        .withColumn("weight", odds).filter(F.col("weight") >= training.min_weight)
         .sort(F.desc(F.col("weight") * F.col("toxic")), "term").limit(training.max_terms).collect()
     )
     lexicon = Lexicon({r["term"]: r["weight"] for r in chosen})
@@ -182,6 +193,11 @@ def _learn(sample: DataFrame, training: LexiconTraining) -> Lexicon:
     return Lexicon(lexicon.weights, lexicon.exceptions, *_fit_scale(*arrays, training.length_powers))
 
 
+def _words_in_setting(words: list[str]) -> list[str]:
+    """Each different word once, behind the word before its last place."""
+    return list({word: f"{before} {word}" for before, word in zip(["", *words], words)}.values())
+
+
 def _phrases_around(lexicon: Lexicon, words: list[str]) -> set[str]:
     """Each matched word with the word before it, and with the word after it."""
     starts = lexicon.matches(words)

@@ -263,6 +263,18 @@ def test_lexicon_learns_terms_and_exceptions(spark):
     assert scores[0] >= 0.3 > max(scores[i] for i in (1, 2, 3, 4))
 
 
+def test_rare_and_short_terms_are_learned(spark):
+    """Made-up insults: `grobble` is common; `vixtor` and `zug` stand in fewer than 1% of the toxic texts."""
+    rng = random.Random(4)
+    filler = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(8))
+    insults = ["grobble"] * 1000 + ["vixtor"] * 9 + ["zug"] * 9
+    rows = [(f"{filler()} {x} {filler()}", 1) for x in insults] + [(f"{filler()} {filler()}", 0) for _ in range(4000)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    probe = documents(spark, [f"{filler()} {x} {filler()}" for x in ("vixtors", "zug", "zugabend", "calm")])
+    scores = {r.doc_id: r.score for r in score_toxicity(probe, lexicon).collect()}
+    assert min(scores[0], scores[1]) >= 0.3 > max(scores[2], scores[3])
+
+
 def test_held_out_accuracy(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
