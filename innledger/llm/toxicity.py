@@ -111,7 +111,7 @@ class LexiconTraining:
     max_terms: int = 5_000
     # Clean documents that a phrase around a term needs to be an exception.
     min_clean_documents: int = 3
-    length_powers: tuple[float, ...] = field(default=(0.0, 0.1, 0.25, 0.5, 1.0))
+    length_powers: tuple[float, ...] = field(default=(0.1, 0.25, 0.5, 1.0))
 
 
 def _fit_scale(total: np.ndarray, length: np.ndarray, toxic: np.ndarray, powers: tuple[float, ...]) -> tuple[float, float, float]:

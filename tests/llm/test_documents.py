@@ -275,6 +275,16 @@ def test_rare_and_short_terms_are_learned(spark):
     assert min(scores[0], scores[1]) >= 0.3 > max(scores[2], scores[3])
 
 
+def test_scores_are_normalised_by_length(spark):
+    """Made-up texts whose length says nothing about the insult in them."""
+    rng = random.Random(6)
+    filler = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    rows = [(f"grobble {filler(rng.randint(5, 150))}", 1) for _ in range(40)] + [(filler(rng.randint(5, 150)), 0) for _ in range(300)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    short, long = lexicon.scores(np.array([5.0, 5.0]), np.array([10, 1000]))
+    assert short > long
+
+
 def test_held_out_accuracy(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
