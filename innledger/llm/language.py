@@ -120,16 +120,17 @@ def train(
 
 
 def sample_windows(docs: DataFrame, per_language: int, windows: int = 3) -> list[tuple[str, str]]:
-    """Up to about `per_language` labelled documents of each language, chosen by a hash of the text, with
-    `windows` stretches from anywhere in each: what the training may hold on the driver."""
-    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    counts = labelled.groupBy("lang").count()
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    """Up to about `per_language` different labelled texts of each language, chosen by a hash of the text,
+    with `windows` stretches from anywhere in each: what the training may hold on the driver."""
+    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("key"))
+    counts = labelled.select("lang", "key").distinct().groupBy("lang").count()
+    chance = F.pmod("key", F.lit(1_000_003)) / 1_000_003
     last = F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0)) + 1
     starts = [(F.pmod(F.xxhash64("text", F.lit(k)), last) + 1).cast("int") for k in range(windows)]
     rows = labelled.join(F.broadcast(counts), "lang").filter(chance * F.col("count") < per_language)  # a row per language
-    cut = F.explode(F.array(*(F.substring("text", s, F.lit(WINDOW_BYTES)) for s in starts)))
-    return [tuple(r) for r in rows.select("lang", cut.alias("text")).sort("lang", "text").collect()]
+    cut = F.posexplode(F.array(*(F.substring("text", s, F.lit(WINDOW_BYTES)) for s in starts)))
+    stretches = rows.select("lang", "key", cut.alias("place", "text")).distinct()  # copies of a text count once
+    return [tuple(r) for r in stretches.select("lang", "text").sort("lang", "text").collect()]
 
 
 def identify_languages(docs: DataFrame, net: ByteNetwork, text: Column | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from innledger.llm.chat import rotate_perspectives
 from innledger.llm.decontaminate import contamination_report, find_benchmark_matches
-from innledger.llm.language import language_report
+from innledger.llm.language import language_report, sample_windows
 from innledger.llm.lines import drop_repeated_lines
 from innledger.llm.mixing import mix_sources, mixed_documents, target_words
 from innledger.llm.quality import quality_report, with_quality
@@ -285,6 +285,15 @@ def test_scores_are_normalised_by_length(spark):
     assert short > long
 
 
+def test_copied_texts_count_once_in_the_language_sample(spark):
+    """Made-up texts: one language has many, the other ten, of which one is copied 3,000 times."""
+    rows = [("aa", f"text {i}") for i in range(2000)] + [("bb", f"wort {i}") for i in range(10)] + [("bb", "wort 0")] * 3000
+    sample = sample_windows(spark.createDataFrame(rows, "lang string, text string"), per_language=100, windows=2)
+    found = Counter(sample)
+    assert {text for lang, text in found if lang == "bb"} == {f"wort {i}" for i in range(10)}
+    assert set(found.values()) == {2} and 50 < sum(lang == "aa" for lang, _ in found) < 150
+
+
 def test_held_out_accuracy(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
