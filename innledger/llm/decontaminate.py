@@ -27,6 +27,7 @@ _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)
 )
 
+STRETCH = "struct<at:int,n_words:int>"
 MATCH = "struct<item_id:string,at:int,item_at:int,n_words:int>"
 
 
@@ -45,12 +46,13 @@ class TestSuffixes:
     """The suffixes of a block of benchmark items, cut to the window they have to match.
 
     An item of at least `window` words has a suffix for each window; a shorter one is a window by
-    itself. `by_width` holds, for each window width, the sorted keys with item number and position.
+    itself. `by_width` holds, for each window width, the different keys in order and the places of key i
+    (item number and position, once for each item) from starts[i] to starts[i + 1].
     """
 
     items: list[str]
     vocabulary: dict[bytes, int]
-    by_width: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    by_width: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, items: list[tuple[str, str | None]], window: int) -> TestSuffixes:
@@ -59,53 +61,74 @@ class TestSuffixes:
         for number, (_, text) in enumerate(items):
             ids = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in split_words(text)], dtype=np.uint32)
             if width := min(window, len(ids)):
-                starts = np.arange(len(ids) - width + 1)
-                found.setdefault(width, []).append((_keys(ids, starts, width), np.full(len(starts), number), starts))
-        by_width = {w: tuple(np.concatenate(parts) for parts in zip(*rows)) for w, rows in found.items()}
+                # A window that repeats inside the item counts at its first place.
+                keys, at = np.unique(_keys(ids, np.arange(len(ids) - width + 1), width), return_index=True)
+                found.setdefault(width, []).append((keys, np.full(len(keys), number), at))
+        by_width = {}
+        for width, parts in found.items():
+            keys, item, at = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(keys, kind="stable")
+            keys, starts = np.unique(keys[order], return_index=True)
+            by_width[width] = keys, np.append(starts, len(order)), item[order], at[order]
         return cls([item for item, _ in items], vocabulary, by_width)
 
-    def search(self, texts: list[str | None]) -> tuple[list[int], list[list[dict]]]:
-        """Word counts of the texts, and their longest verbatim matches with each item."""
+    def search(self, texts: list[str | None]) -> list[tuple[int, list[dict], list[dict]]]:
+        """For each text: its words, the stretches that any item covers, and its matches with each item."""
         split = [split_words(t) for t in texts]
-        counts = [len(w) for w in split]
         widest = max(self.by_width, default=1)
         # One number per word, 0 for words that no item has; zeros also part the documents.
-        sizes = np.array(counts, dtype=np.int64) + 1
-        begins = np.concatenate([[0], np.cumsum(sizes)])
+        begins = np.cumsum([0, *(len(words) + 1 for words in split)])
         ids = np.zeros(int(begins[-1]) + widest, dtype=np.uint32)
         for begin, words in zip(begins, split):
             ids[begin : begin + len(words)] = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint32, len(words))
         known = np.concatenate([[0], np.cumsum(ids > 0)])
-        rows = []
-        for width, (keys, item, item_at) in self.by_width.items():
+        covered = np.zeros(len(ids) + 1, dtype=np.int64)
+        matches: dict[int, list[dict]] = {}
+        for width, (keys, *places) in self.by_width.items():
             # A suffix can only match when all words of its window occur in the benchmark.
             suffixes = np.flatnonzero(known[width:] - known[:-width] == width)
             suffix_keys = _keys(ids, suffixes, width)
             order = np.argsort(suffix_keys, kind="stable")
             ordered = suffix_keys[order]
             low, high = np.searchsorted(ordered, keys, "left"), np.searchsorted(ordered, keys, "right")
-            hits = high - low
-            which = np.repeat(np.arange(len(keys)), hits)
-            offset = np.arange(len(which)) - np.repeat(np.cumsum(hits) - hits, hits)
-            rows.append(np.stack([item[which], item_at[which], suffixes[order[low[which] + offset]], np.full(len(which), width)]))
-        matches: list[list[dict]] = [[] for _ in texts]
-        if not rows or not (found := np.concatenate(rows, axis=1)).size:
-            return counts, matches
-        item, item_at, at, width = found
-        doc = np.searchsorted(begins, at, "right") - 1
+            # Keys differ, so no suffix is hit twice.
+            key = np.repeat(np.arange(len(keys)), high - low)
+            at = suffixes[order[np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(len(key))]]
+            np.add.at(covered, at, 1)
+            np.add.at(covered, at + width, -1)
+            doc = np.searchsorted(begins, at, "right") - 1
+            order = np.lexsort((at, key, doc))
+            key, at, doc = key[order], at[order], doc[order]
+            first = np.ones(len(key), dtype=bool)  # of the equal windows of a document
+            first[1:] = (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])
+            key, at, doc = key[first], at[first], doc[first]
+            for d in np.unique(doc):
+                of_doc = slice(*np.searchsorted(doc, [d, d + 1]))
+                matches.setdefault(int(d), []).extend(self._longest(key[of_doc], at[of_doc] - begins[d], width, *places))
+        edges = np.diff((np.cumsum(covered) > 0).astype(np.int8), prepend=0)
+        begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        doc = np.searchsorted(begins, begin, "right") - 1
+        stretches: dict[int, list[dict]] = {}
+        for d, a, b in zip(doc.tolist(), begin.tolist(), end.tolist()):
+            stretches.setdefault(d, []).append({"at": a - int(begins[d]), "n_words": b - a})
+        return [(len(words), stretches.get(d, []), matches.get(d, [])) for d, words in enumerate(split)]
+
+    def _longest(self, key: np.ndarray, at: np.ndarray, width: int, starts: np.ndarray, item: np.ndarray, item_at: np.ndarray) -> list[dict]:
+        """The matches of one document, from its different windows and where they stand."""
+        n = starts[key + 1] - starts[key]
+        place = np.repeat(starts[key] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item, item_at, at = item[place], item_at[place], np.repeat(at, n)
         # Matches of one item on one diagonal that start a word apart are parts of a longer one.
-        order = np.lexsort((at, at - item_at, item, doc))
-        item, item_at, at, width, doc = (x[order] for x in (item, item_at, at, width, doc))
+        order = np.lexsort((at, at - item_at, item))
+        item, item_at, at = item[order], item_at[order], at[order]
         new = np.ones(len(at), dtype=bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (at[1:] != at[:-1] + 1) | (item_at[1:] != item_at[:-1] + 1)
+        new[1:] = (item[1:] != item[:-1]) | (at[1:] != at[:-1] + 1) | (item_at[1:] != item_at[:-1] + 1)
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(at)) - 1
-        for i, j in zip(first, last):
-            matches[doc[i]].append({
-                "item_id": self.items[item[i]], "at": int(at[i] - begins[doc[i]]),
-                "item_at": int(item_at[i]), "n_words": int(at[j] - at[i] + width[i]),
-            })
-        return counts, matches
+        return [
+            {"item_id": self.items[i], "at": a, "item_at": b, "n_words": c + width - a}
+            for i, a, b, c in zip(item[first].tolist(), at[first].tolist(), item_at[first].tolist(), at[last].tolist())
+        ]
 
 
 def _shards(texts: pd.Series) -> Iterator[list[str | None]]:
@@ -123,57 +146,71 @@ def _shards(texts: pd.Series) -> Iterator[list[str | None]]:
 def find_benchmark_matches(
     spark: SparkSession, docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The documents with n_words and matches, their longest verbatim matches with benchmark items.
+    """The documents with n_words, stretches (of words that benchmark passages cover) and matches.
 
-    A match has item_id (as text), its place in the document and in the item (in words, from 0) and
-    its length: `window` words at least, or the whole of a shorter item. Every row of `docs` gives
-    one row; columns named n_words or matches are replaced. NULL texts have no words.
+    A match is the longest verbatim one around its words. It has item_id (as text), its place in the
+    document and in the item (in words, from 0) and its length: `window` words at least, or the whole of a
+    shorter item. A window that repeats inside a document or an item is matched at its first place, while
+    stretches cover all places. Every row of `docs` gives one row; columns with the added names are
+    replaced. NULL texts have no words.
 
     The benchmark is read in blocks of about `block_bytes`, each held by every executor while one
-    pass over the documents looks it up; so memory doesn't grow with the benchmark.
+    pass over the documents looks it up; so memory doesn't grow with the benchmark. With several blocks,
+    only hashes of texts and what was found in them are written between the passes.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    found = docs.withColumns({"n_words": F.lit(None).cast("bigint"), "matches": F.array().cast(f"array<{MATCH}>")})
-    for block in range(blocks):
+    added = ["n_words", "stretches", "matches"]
+
+    def look_up(texts: DataFrame, block: int) -> DataFrame:
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = [(r["item_id"], r["text"]) for r in part.collect()]  # one block, bounded by block_bytes
-        suffixes = TestSuffixes.of(rows, window)
+        suffixes = TestSuffixes.of([(r["item_id"], r["text"]) for r in part.collect()], window)  # one block
 
-        @F.pandas_udf(f"n_words bigint, matches array<{MATCH}>")
+        @F.pandas_udf(f"n_words bigint, stretches array<{STRETCH}>, matches array<{MATCH}>")
         def search(texts: pd.Series) -> pd.DataFrame:
-            results = [suffixes.search(shard) for shard in _shards(texts)]
-            return pd.DataFrame({
-                "n_words": pd.Series([n for counts, _ in results for n in counts], dtype="int64"),
-                "matches": pd.Series([m for _, lists in results for m in lists], dtype="object"),
-            })
-
-        found = (
-            found.withColumn("__found", search("text"))
-            .withColumns({"n_words": F.col("__found.n_words"), "matches": F.concat("matches", "__found.matches")})
-            .drop("__found")
-        )
-        if blocks > 1:
-            found = materialize(spark, found, "benchmark-matches")
-    return found
+            return pd.DataFrame([row for shard in _shards(texts) for row in suffixes.search(shard)], columns=added)
+
+        found = texts.withColumn("__found", search("text"))
+        return found.withColumns({c: F.col(f"__found.{c}") for c in added}).drop("__found")
+
+    if blocks == 1:
+        return look_up(docs, 0)
+    text_hash = [F.xxhash64("text").alias("__h1"), F.xxhash64(F.lit(1), "text").alias("__h2")]
+    texts = docs.select("text", *text_hash)
+    found = look_up(texts, 0).drop("text")
+    for block in range(1, blocks):
+        found = found.union(look_up(texts, block).filter(F.size("stretches") > 0).drop("text"))
+        found = materialize(spark, found.distinct(), "benchmark-matches")
+    found = found.groupBy("__h1", "__h2").agg(
+        F.max("n_words").alias("n_words"), *(F.flatten(F.collect_list(c)).alias(c) for c in added[1:])  # a row for each block
+    )
+    rows = docs.drop(*added).withColumns({"__h1": text_hash[0], "__h2": text_hash[1]})
+    return rows.join(found, ["__h1", "__h2"]).drop("__h1", "__h2")
 
 
-def contamination_report(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def contamination_report(
+    spark: SparkSession, docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """What each document shares with the benchmark, one row per row.
 
     Columns: doc_id, n_words, n_hit (words inside any match), n_items (items matched), items_sha256
     (of their ids, sorted as text and joined by commas) and contaminated (n_hit > 0).
     """
-    found = find_benchmark_matches(spark, docs.select("doc_id", "text"), benchmark, window)
-    covered = F.flatten(F.transform("matches", lambda m: F.sequence(m["at"], m["at"] + m["n_words"] - 1)))
+    found = find_benchmark_matches(spark, docs.select("doc_id", "text"), benchmark, window, block_bytes)
+    # Stretches of different blocks may overlap; in order, each adds what lies beyond those before it.
+    state = F.struct(F.lit(0).alias("end"), F.lit(0).cast("bigint").alias("n"))
+    end = lambda s: s["at"] + s["n_words"]
+    hit = F.aggregate(
+        F.array_sort("stretches"), state,
+        lambda a, s: F.struct(F.greatest(a["end"], end(s)).alias("end"), (a["n"] + F.greatest(end(s) - F.greatest(a["end"], s["at"]), F.lit(0))).alias("n")),
+        lambda a: a["n"],
+    )
     items = F.array_sort(F.array_distinct(F.filter(F.col("matches.item_id"), lambda i: i.isNotNull())))
     return (
         found.withColumn("items", items)
         .select(
-            "doc_id", "n_words",
-            F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"),
-            F.size("items").cast("bigint").alias("n_items"),
+            "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
             F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         )
         .withColumn("contaminated", F.col("n_hit") > 0)
@@ -184,7 +221,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
     """The documents without any benchmark passage; columns as in `docs`."""
     row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
     found = find_benchmark_matches(spark, docs.select(row, "text"), benchmark, window)
-    return found.filter(F.size("matches") == 0).select("row.*")
+    return found.filter(F.size("stretches") == 0).select("row.*")
 
 
 def contamination_query(spark: SparkSession, tables_dir: str) -> DataFrame:
