@@ -32,8 +32,9 @@ BOILERPLATE = (
 class LineRules:
     """Thresholds of the line rules and of the final verdict."""
 
-    # Marks that end a sentence, closing quotes aside; prose has one in so many words at least.
-    sentence_ends: str = ".!?:;…。！？"
+    # Marks that end a sentence, closing quotes aside; prose has one in so many words at least. Latin, Greek
+    # and Cyrillic; Chinese and Japanese; Arabic and Urdu; Indian; Burmese; Ethiopic; Khmer; Tibetan; Armenian.
+    sentence_ends: str = ".!?:;…" "。！？．｡" "؟۔؛" "।॥" "။" "።፧፨" "។៕" "།༎" "։՞՜"
     max_sentence_words: int = 100
     # Lines of fewer words may stand without any sentence end (headings).
     heading_words: int = 8
