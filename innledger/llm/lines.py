@@ -38,7 +38,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WIND
         )
 
     text_hash = F.xxhash64("text").alias("text_hash")
-    found = docs.select("doc_id", text_hash, F.explode(_let(worded, windows)).alias("w")).select("doc_id", "text_hash", "w.*")
+    # The text is hashed before its windows become rows, once for all of them.
+    found = docs.select("doc_id", text_hash, _let(worded, windows).alias("w")).select("doc_id", "text_hash", F.inline("w"))
     found = materialize(spark, found, "line-windows")
     place = F.struct("doc_id", "text_hash", "covers")
     first = found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
@@ -46,9 +47,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WIND
         found.join(first.select("h1", "h2", "first"), ["h1", "h2"])
         .filter(~place.eqNullSafe(F.col("first")))
         .groupBy(F.col("doc_id").alias("removed_id"), F.col("text_hash").alias("removed_hash"))
-        .agg(F.array_distinct(F.flatten(F.collect_set("covers"))).alias("removed"))  # lines of one text
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("covers")))).alias("removed"))  # lines of one text
     )
-    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed", i))
+
+    def between_removed(lines):
+        """The runs of lines between one removed line and the next."""
+        until = lambda k: F.coalesce(F.get("removed", k), F.size(lines))
+        return F.flatten(F.transform(F.concat(F.array(F.lit(-1)), "removed"), lambda at, k: F.slice(lines, at + 2, until(k) - at - 1)))
+
+    kept = _let(F.split("text", "\n"), between_removed)
     rows = docs.select("doc_id", "text", text_hash)
     same = rows["doc_id"].eqNullSafe(removed["removed_id"]) & (rows["text_hash"] == removed["removed_hash"])
     return rows.join(removed, same, "left").select(
