@@ -151,8 +151,9 @@ def mix_sources(
 
     `docs` has doc_id, source and size besides any other columns. Rows that agree in all three are
     one unit and share their number of copies, 0 to `max_epochs`. Documents without words count as
-    size 0. Reruns agree, whatever the storage layout.
+    size 0. Reruns agree, whatever the storage layout. Columns of `docs` with an added name are replaced.
     """
+    docs = docs.drop("source_size", "target", "copies")
     units = materialize(
         spark,
         docs.groupBy("source", "doc_id", "size").agg(F.sum("size").alias("weight")),
