@@ -15,7 +15,7 @@ from innledger.llm.mixing import mixed_documents
 from innledger.llm.quality import with_quality
 from innledger.llm.sharding import shard_rows
 from innledger.llm.simhash import drop_near_copies
-from innledger.session import materialize
+from innledger.session import remove_folder, scratch_tables, work_dir
 
 SHARDS = 16
 
@@ -57,8 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the `documents` table; the columns of documents with shard and slot."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """All stages over the `documents` table; the columns of documents with shard and slot.
+
+    A stage's result is removed when the next one is complete, so only the last is left.
+    """
+    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
     for _, stage in STAGES:
-        docs = materialize(spark, stage(spark, docs, tables_dir), "corpus")
+        path = work_dir(spark, "corpus")
+        with scratch_tables(spark):
+            stage(spark, docs, tables_dir).write.parquet(path)
+        if before:
+            remove_folder(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs

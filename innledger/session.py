@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_DIR_KEY = "spark.checkpoint.dir"
 
+# Folders that `materialize` wrote inside each open `scratch_tables`.
+_scratch: list[list[str]] = []
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "innledger") -> SparkSession:
     """A local session tuned for small data: AQE on, UI off, few shuffle partitions."""
@@ -67,4 +72,26 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(spark, name)
     df.write.parquet(path)
+    if _scratch:
+        _scratch[-1].append(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` writes inside the block once it ends.
+
+    What is built on them must be written elsewhere before that.
+    """
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for path in _scratch.pop():
+            remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of this run, on any file system Hadoop can reach."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
