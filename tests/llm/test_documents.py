@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from innledger.llm.chat import rotate_perspectives
+from innledger.llm.decontaminate import TestSuffixes as Suffixes
 from innledger.llm.decontaminate import contamination_report, find_benchmark_matches
 from innledger.llm.language import language_report, sample_windows
 from innledger.llm.lines import drop_repeated_lines
@@ -78,6 +80,16 @@ def test_fingerprints_follow_the_definition(spark):
     assert fingerprint("one two") != 0
 
 
+def test_prose_of_any_script_is_kept(spark):
+    """The same made-up text, with the letters and sentence ends of several scripts."""
+    rng = random.Random(8)
+    plain = "\n".join(" ".join("".join(rng.choices("abcdefgh", k=5)) + ("." if i % 12 == 11 else "") for i in range(48)) for _ in range(5))
+    scripts = {"Hindi": ("कखगघचछजझ", "।"), "Arabic": ("ابتثجحخد", "؟"), "Urdu": ("ابپتٹثجچ", "۔"), "Burmese": ("ကခဂဃငစဆဇ", "။"), "Amharic": ("ሀለሐመሠረሰሸ", "።")}
+    texts = [plain, *(plain.translate(str.maketrans("abcdefgh.", letters + end)) for letters, end in scripts.values()), plain.replace(".", "")]
+    rows = {r.doc_id: (r.kept, r.n_lost_words) for r in quality_report(documents(spark, texts)).collect()}
+    assert rows == {**{i: (True, 0) for i in range(6)}, 6: (False, 240)}
+
+
 def test_simhash_groups_equal_brute_force(spark):
     rng = random.Random(5)
     base = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=150)) for _ in range(12)]
@@ -102,7 +114,9 @@ def test_benchmark_matches_equal_brute_force(spark):
     texts += [draw(5) + ", " + t + "! " + draw(4) for _, t in items if t] + [None, ""]
     words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    for row in contamination_report(spark, documents(spark, texts), benchmark).collect():
+    reports = [contamination_report(spark, documents(spark, texts), benchmark, block_bytes=b).collect() for b in (1 << 20, 20)]
+    assert [len(r) for r in reports] == [len(texts)] * 2
+    for row in sum(reports, []):
         words, hit, found = words_of(texts[row.doc_id]), set(), set()
         for item, text in items:
             own = words_of(text)
@@ -122,6 +136,17 @@ def test_benchmark_matches_equal_brute_force(spark):
     assert max(m[3] for m in longest) == 14  # the whole item is one match
 
 
+def test_repeats_against_repeats_take_little_memory():
+    """A made-up item and text of one word each, repeated: matched pairs would be 40 million."""
+    suffixes = Suffixes.of([("a", "no " * 2000), ("b", "x y no")], 10)
+    tracemalloc.start()
+    (n_words, stretches, matches), = suffixes.search(["x " + "no " * 20_000])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (n_words, stretches) == (20_001, [{"at": 1, "n_words": 20_000}]) and [m["item_id"] for m in matches] == ["a"]
+    assert peak < 50 << 20
+
+
 def test_targets_are_capped_and_reshared():
     targets = target_words([("a", 100), ("b", 1000), ("c", 10), (None, 890)])
     assert targets["c"] == 30 and targets["a"] == 300  # three times their sizes
@@ -166,10 +191,25 @@ def test_repeated_lines_go_but_for_the_first(spark, random_texts):
     texts = ["a\nb\nc\nd", "x\n b\n\nc \nd\ny", "b\nc", "a\nb\nc\nd\nq", None, "", " b\n\nc", "b"]
     rows = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(spark, documents(spark, texts)).collect()}
     assert rows == {0: (texts[0], 0), 1: ("x\n\ny", 3), 2: ("b\nc", 0), 3: ("q", 4), 4: (None, 0), 5: ("", 0), 6: ("", 2), 7: ("b", 0)}
-    left = drop_repeated_lines(spark, documents(spark, random_texts)).collect()
-    seen = Counter(w for r in left for w in set(windows([x.strip() for x in (r.text or "").split("\n") if x.strip()], 3)))
-    first = {w for t in random_texts for w in windows([x.strip() for x in (t or "").split("\n") if x.strip()], 3)}
-    assert set(seen) <= first or len(left) == len(random_texts)
+
+
+def test_repeated_lines_equal_plain_python(spark):
+    """Made-up texts of few different lines; a line goes where a window had been seen before."""
+    rng = random.Random(9)
+    texts = ["\n".join(rng.choice(["a", "b", " c", "d ", "e", ""]) for _ in range(rng.randint(0, 14))) for _ in range(80)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        at = [k for k, x in enumerate(lines) if x.strip()]
+        size, gone = min(3, len(at)), set()
+        for k in range(len(at) - size + 1) if at else ():
+            window = tuple(lines[j].strip() for j in at[k : k + size])
+            gone.update(at[k : k + size] if window in seen else ())
+            seen.add(window)
+        expected[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(at), len(gone))
+    rows = drop_repeated_lines(spark, documents(spark, texts).repartition(3)).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in rows} == expected
+    assert 0 < sum(n for _, _, n in expected.values()) < sum(n for _, n, _ in expected.values())
 
 
 def test_chat_perspectives(spark):
@@ -328,9 +368,8 @@ def test_odd_and_empty_tables(spark, name):
     clash = ["score", "shard", "slot", "target", "copies", "fingerprint", "matches", "n_words", "held_out", "h1", "removed", "kept"]
     odd = spark.createDataFrame(rows, SCHEMA).withColumns({c: F.lit("own") for c in clash})
     operator = _operators(spark)[name]
-    if name == "mixing":
-        odd = odd.drop("target", "copies")
-    assert operator(odd).count() == len(rows)
+    found = operator(odd)
+    assert len(set(found.columns)) == len(found.columns) and found.count() == len(rows)
     assert operator(odd.limit(0)).count() == 0
 
 
