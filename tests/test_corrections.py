@@ -33,12 +33,12 @@ def test_balance_counts_open_charges_once(spark):
 
 def test_stream_follows_a_replaced_file(spark, small_dir, tmp_path):
     target = tmp_path / "rooms.parquet"
-    shutil.copy(os.path.join(small_dir, "rooms.parquet"), target)
+    shutil.copyfile(os.path.join(small_dir, "rooms.parquet"), target)
     counts = lambda: sorted(map(str, jobs.live_room_status_job(spark, str(tmp_path)).collect()))
     before = counts()
     dirty = spark.read.parquet(str(target)).withColumn("status", F.lit(2))
     dirty.coalesce(1).write.parquet(str(tmp_path / "new"))
-    shutil.copy(next((tmp_path / "new").glob("*.parquet")), target)
+    shutil.copyfile(next((tmp_path / "new").glob("*.parquet")), target)
     after = counts()
     assert before != after and after == counts()
 
