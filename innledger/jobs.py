@@ -15,7 +15,7 @@ from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW
 from innledger.functions.calendar import latest_fiscal_start, stand_in_bs_months
 from innledger.functions.expressions import day_of
 from innledger.operators import (
-    books, calendar_ops, dining, folio, frontdesk, ledger, occupancy, revenue, roomplan, search,
+    books, calendar_ops, dining, folio, forecast, frontdesk, ledger, occupancy, revenue, roomplan, search, search_index,
 )
 from innledger.plans import finance, reports
 from innledger.session import work_dir
@@ -463,3 +463,31 @@ def dish_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dish_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return dining.dish_pairs(spark, t.optional("bill_items"), t.optional("menu"))
+
+
+# ---- forecast, search index, exchange rates and actual stays -------------------------------
+
+INDEXED_SEARCHES = ("KA", "ra_so", "lu%ta", "101", "मे")
+
+
+def room_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.room_forecast(spark, _tables(spark, tables_dir).bills, W.as_of, site=SITE)
+
+
+def search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    index = work_dir(spark, "search_index")
+    search_index.build_search_index(search_index.searchable_rows(t.guests, t.bills, t.bill_nights, t.reservations), index)
+    return search_index.search_all(spark, index, INDEXED_SEARCHES)
+
+
+def fill_exchange_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return books.fill_exchange_rates(spark, _tables(spark, tables_dir).bills, work_dir(spark, "rated_postings"), SITE)
+
+
+def actual_stays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy.actual_stays(_tables(spark, tables_dir).bills)
+
+
+def revenue_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_cube(_tables(spark, tables_dir).bills, SITE)

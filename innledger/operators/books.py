@@ -128,3 +128,38 @@ def clean_postings(spark: SparkSession, bills: DataFrame, out: str, site: Site =
         F.count_if(kept).alias("kept"),
         money2(F.coalesce(F.sum(F.when(kept & is_live(), home)), F.lit(0))).alias("home_total"),
     )
+
+
+def fill_exchange_rates(spark: SparkSession, bills: DataFrame, out: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Give each foreign posting without an exchange rate the last earlier rate of its currency.
+
+    Rates of voided postings count too; of several at one time the highest is taken. Writes all postings
+    to `out`, a new folder in partitions by month, with fx_rate filled in, `lacked_rate` and `rate_ts` (when
+    the rate was posted). Returns the rows that lacked one, with their home-currency total.
+
+    Postings meet the rates of their own hour only. What was known when an hour began comes from a table
+    of one row per currency and hour, so no task holds all postings of a currency.
+    """
+    has_rate = F.coalesce(F.col("fx_rate") != 0, F.lit(False))
+    hour = F.datediff("bill_ts", F.lit("1970-01-01")) * 24 + F.hour("bill_ts")
+    rows = bills.drop(PARTITION_COLUMN).withColumns({"lacked_rate": is_foreign("currency", site.home_currency) & ~has_rate, "hour": hour})
+    lacking = rows.filter("lacked_rate")
+    rates = rows.filter(has_rate & is_foreign("currency", site.home_currency)).groupBy("currency", "hour", "bill_ts").agg(F.max("fx_rate").alias("rate"))
+    posted = F.when(F.col("rate").isNotNull(), F.struct("bill_ts", "rate"))
+
+    hours = rates.select("currency", "hour", posted.alias("last")).union(lacking.select("currency", "hour", F.lit(None)).distinct())
+    earlier = Window.partitionBy("currency").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)  # a row per hour
+    known = hours.groupBy("currency", "hour").agg(F.max("last").alias("last")).select("currency", "hour", F.max("last").over(earlier).alias("before"))
+
+    # At one time postings come before rates, so that a rate only counts for later ones.
+    so_far = Window.partitionBy("currency", "hour").orderBy("bill_ts", F.col("rate").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    met = lacking.unionByName(rates, allowMissingColumns=True).withColumn("found", F.max(posted).over(so_far)).filter("lacked_rate")
+    found = F.coalesce("found", "before")
+    filled = met.join(known, ["currency", "hour"], "left").withColumns({"fx_rate": found["rate"], "rate_ts": found["bill_ts"]})
+    every = rows.filter(~F.coalesce("lacked_rate", F.lit(False))).withColumn("rate_ts", F.lit(None).cast("timestamp_ntz"))
+    columns = [c for c in every.columns if c != "hour"]
+    every = every.select(columns).union(filled.select(columns)).withColumn(PARTITION_COLUMN, F.date_format("bill_ts", "yyyy-MM"))
+    every.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(out)
+    return spark.read.parquet(out).filter("lacked_rate").select(
+        "bill_no", "bill_ts", "currency", "total", F.col("fx_rate").alias("rate"), "rate_ts", money2(F.col("total") * F.col("fx_rate")).alias("home_total")
+    )

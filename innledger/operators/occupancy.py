@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, Site
 from innledger.functions.calendar import day_spine
-from innledger.functions.expressions import day_of, pct_half_even
+from innledger.functions.expressions import day_of, is_live, pct_half_even
 from innledger.operators.daily import dense, measures_from, prefix_sums, range_sums, with_previous
 from innledger.operators.daybook import day_book
 
@@ -200,3 +200,28 @@ def audit_snapshot(spark: SparkSession, night_audit: DataFrame, window: ReportWi
         F.col("prev_guests").cast("int").alias("prev_guests"),
         F.col("prev_rooms").cast("int").alias("prev_rooms"),
     ).orderBy("day")
+
+
+def actual_stays(bills: DataFrame, house_room: str = "999") -> DataFrame:
+    """Unbroken runs of charged nights per room and arrival day, beside the departure that was booked.
+
+    A charge stands for the night of its posting day, or for the night before when stamped exactly
+    midnight. Charges are reduced to nights before runs are looked for, so a room's window holds as many
+    rows as it has nights, however often each was charged.
+    """
+    midnight = F.date_format("bill_ts", "HH:mm:ss.SSSSSS") == "00:00:00.000000"
+    charges = bills.filter(is_live() & (F.col("code") == "RC") & (F.col("room_no") != "") & (F.col("room_no") != house_room))
+    nights = charges.groupBy(
+        "room_no", day_of("arrival_ts").alias("arrival_date"), F.date_sub(day_of("bill_ts"), midnight.cast("int")).alias("night")
+    ).agg(F.max(day_of("departure_ts")).alias("booked"))
+    number = F.row_number().over(Window.partitionBy("room_no", "arrival_date").orderBy("night"))
+    left_on = F.date_add(F.max("night"), 1)
+    return (
+        nights.withColumn("run", F.date_sub("night", number))  # the same day for all nights of a run
+        .groupBy("room_no", "arrival_date", "run")
+        .agg(
+            F.min("night").alias("first_night"), F.count("*").cast("int").alias("nights"), left_on.alias("left_on"),
+            F.max("booked").alias("booked_departure"), F.datediff(left_on, F.max("booked")).alias("days_over"),
+        )
+        .drop("run")
+    )

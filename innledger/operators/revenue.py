@@ -402,3 +402,24 @@ def void_audit(bills: DataFrame, date_from: date, date_to: date) -> DataFrame:
     return voided.groupBy(day_of("bill_ts").alias("day"), blank_to_empty("code").alias("code")).agg(
         F.count(F.lit(1)).alias("voids"), F.sum(amt("total")).cast(SUM_MONEY).alias("amount")
     ).orderBy("day", "code")
+
+
+def revenue_cube(bills: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Revenue by month, code, currency and pay mode, with the subtotals of every choice of these.
+
+    Codes and amounts are those of the profit-and-loss policy, unrounded. A column that a subtotal leaves
+    out is NULL and its `all_` flag true; NULL with a false flag is a group of rows without a value.
+    Postings are summed to the finest groups first, so only those are multiplied into subtotals.
+    """
+    code = F.coalesce(nonblank("code"), F.lit("MIS"))
+    rate = F.when(is_foreign("currency", site.home_currency), rate_or_one()).otherwise(F.lit(1).cast("decimal(10,4)"))
+    rows = bills.filter(is_live()).select(
+        F.trunc("bill_ts", "month").alias("month"), code.alias("code"), "currency", "pay_mode",
+        F.when(code == "RC", (amt("room_charge") + amt("plan_amount")) * rate).otherwise(amt("total")).alias("amount"),
+    ).filter(~F.col("code").isin(*site.non_revenue_codes))
+    by = {"month": "all_months", "code": "all_codes", "currency": "all_currencies", "pay_mode": "all_modes"}
+    finest = rows.groupBy(*by).agg(F.count("*").alias("rows"), F.sum("amount").cast("decimal(38,6)").alias("amount"))
+    sums = finest.cube(*by).agg(
+        *((F.grouping(c) == 1).alias(flag) for c, flag in by.items()), F.sum("rows").alias("rows"), F.sum("amount").cast("decimal(38,6)").alias("amount")
+    )
+    return sums.select(*by, *by.values(), "rows", "amount")
