@@ -8,6 +8,8 @@ Spark driver (the snapshot loader only gathers one count per table).
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW
 from innledger.functions.calendar import latest_fiscal_start, stand_in_bs_months
 from innledger.functions.expressions import day_of
 from innledger.operators import (
-    books, calendar_ops, dining, folio, forecast, frontdesk, ledger, occupancy, revenue, roomplan, search, search_index,
+    books, calendar_ops, dining, folio, forecast, frontdesk, guest_counts, ledger, occupancy, revenue, roomplan, search, search_index,
 )
 from innledger.plans import finance, reports
 from innledger.session import work_dir
@@ -491,3 +493,10 @@ def actual_stays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_cube(_tables(spark, tables_dir).bills, SITE)
+
+
+def distinct_guests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts for the week, month and year that end on each day."""
+    summaries = work_dir(spark, "guests_by_day")
+    guest_counts.summarise_guests(_tables(spark, tables_dir).guests, summaries, W.date_from - timedelta(days=364), W.date_to)
+    return guest_counts.distinct_guests(spark, summaries, W.date_from, W.date_to)
