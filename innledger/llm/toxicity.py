@@ -82,7 +82,14 @@ class Lexicon:
                 excused.append((start, end))
             elif weight > at.get(start, 0.0):
                 at[start] = weight
-        return {s: w for s, w in at.items() if not any(a <= s < b for a, b in excused)}
+        kept, excuses, reach = {}, iter(sorted(excused)), 0
+        phrase = next(excuses, None)
+        for start in sorted(at):
+            while phrase and phrase[0] <= start:
+                reach, phrase = max(reach, phrase[1]), next(excuses, None)
+            if start >= reach:
+                kept[start] = at[start]
+        return kept
 
     def measure(self, text: str | None) -> tuple[float, int]:
         words = fold_words(text)
@@ -97,7 +104,7 @@ class Lexicon:
 class LexiconTraining:
     """Bounds and thresholds of the training."""
 
-    # Labelled documents to learn from, of each class.
+    # Different labelled texts to learn from, of each class; about so many, as hashes of the texts choose them.
     max_per_class: int = 10_000
     # Lengths of word beginnings that may become terms; shorter words may as whole words.
     term_lengths: tuple[int, int] = (4, 12)
@@ -108,7 +115,9 @@ class LexiconTraining:
     min_toxic_share: float = 0.01
     # Logarithm of how much likelier a term is in a toxic document than in another.
     min_weight: float = 3.0
+    # The terms that weigh most over all toxic documents are kept, and the exceptions of most clean ones.
     max_terms: int = 5_000
+    max_exceptions: int = 5_000
     # Clean documents that a phrase around a term needs to be an exception.
     min_clean_documents: int = 3
     length_powers: tuple[float, ...] = field(default=(0.1, 0.25, 0.5, 1.0))
@@ -134,13 +143,31 @@ def _fit_scale(total: np.ndarray, length: np.ndarray, toxic: np.ndarray, powers:
 def learn_lexicon(labelled: DataFrame, training: LexiconTraining = LexiconTraining()) -> Lexicon:
     """Learn from `labelled`: text and toxic (0 or 1). Without toxic documents nothing is toxic.
 
-    Equal texts count once. Word counts are grouped by Spark; the driver receives the chosen terms
-    and two numbers for each sampled document.
+    Equal texts count once; a text with both labels is toxic. Word counts are grouped by Spark; the driver
+    receives the chosen terms and two numbers for each sampled document.
     """
-    distinct = labelled.filter("text is not null and toxic is not null").groupBy(F.xxhash64("text").alias("key"))
-    distinct = distinct.agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
-    sides = [distinct.filter(F.col("toxic") == y).sort("key").limit(training.max_per_class) for y in (0, 1)]
-    sample = sides[0].union(sides[1]).repartition("key").persist()
+    texts = labelled.select("text", text_hash().alias("text_hash"), "toxic")
+    return learn_from_marks(texts.select("text", "text_hash"), texts.select("text_hash", "toxic"), training)
+
+
+def text_hash(text: str = "text"):
+    return F.when(F.col(text).isNotNull(), F.xxhash64(text))
+
+
+def learn_from_marks(texts: DataFrame, marks: DataFrame, training: LexiconTraining = LexiconTraining()) -> Lexicon:
+    """As `learn_lexicon`, with the labels (text_hash and toxic) apart from the texts (text and text_hash).
+
+    Hashes alone decide which texts are learned from: those below a threshold for each class. About
+    2 * max_per_class are, so their hashes can go to every task and no other text is shuffled.
+    """
+    marks = marks.filter("text_hash is not null and toxic is not null").groupBy("text_hash").agg(F.max("toxic").alias("toxic"))
+    counts = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, training.max_per_class / counts.get(1, 1)).otherwise(training.max_per_class / counts.get(0, 1))
+    chosen = marks.filter(F.col("text_hash").cast("double") / 2.0**64 + 0.5 <= share)
+    sample = (
+        texts.join(F.broadcast(chosen), "text_hash").groupBy("text_hash")
+        .agg(F.first("toxic").alias("toxic"), F.first("text").alias("text")).repartition("text_hash").persist()
+    )
     try:
         return _learn(sample, training)
     finally:
@@ -186,9 +213,17 @@ def _learn(sample: DataFrame, training: LexiconTraining) -> Lexicon:
 
     around = sample.select("toxic", F.explode(phrases("text")).alias("phrase")).groupBy("phrase").agg(F.count("*").alias("n"), toxic)
     clean = F.col("n") - F.col("toxic")
-    excused = around.filter((clean >= training.min_clean_documents) & (clean > 10 * F.col("toxic"))).limit(training.max_terms)
+    excused = (
+        around.filter((clean >= training.min_clean_documents) & (clean > 10 * F.col("toxic")))
+        .sort(clean.desc(), "phrase").limit(training.max_exceptions)
+    )
     lexicon = Lexicon(lexicon.weights, frozenset(r["phrase"] for r in excused.collect()))
-    measured = measure_texts(sample, lexicon).select("toxic", "total", "length").toPandas()
+
+    @F.pandas_udf("total double, length bigint")
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([lexicon.measure(t) for t in texts], columns=["total", "length"])
+
+    measured = sample.select("toxic", measure("text").alias("found")).select("toxic", "found.*").toPandas()
     arrays = (measured[c].to_numpy(float) for c in ("total", "length", "toxic"))
     return Lexicon(lexicon.weights, lexicon.exceptions, *_fit_scale(*arrays, training.length_powers))
 
@@ -209,26 +244,19 @@ def _phrases_around(lexicon: Lexicon, words: list[str]) -> set[str]:
     return found
 
 
-def measure_texts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add total (weight of all matches) and length (words) of each text."""
-
-    @F.pandas_udf("total double, length bigint")
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([lexicon.measure(t) for t in texts], columns=["total", "length"])
-
-    found = docs.withColumn("__found", measure("text"))
-    return found.withColumns({"total": F.col("__found.total"), "length": F.col("__found.length")}).drop("__found")
-
-
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add score (0 to 1) to every document; NULL and empty texts score as texts without a match."""
+    """Add score (0 to 1) to every document; NULL and empty texts score as texts without a match.
+
+    An input column named score is replaced; all others stay.
+    """
 
     @F.pandas_udf("double")
-    def score(totals: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series(lexicon.scores(totals.to_numpy(float), lengths.to_numpy(float)))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            measured = np.array([lexicon.measure(t) for t in texts], dtype=float).reshape(-1, 2)
+            yield pd.Series(lexicon.scores(*measured.T))
 
-    return measure_texts(docs, lexicon).withColumn("score", score("total", "length")).drop("total", "length")
+    return docs.withColumn("score", score("text"))
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -238,8 +266,9 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     rows = docs.select("doc_id", "text", held_out.alias("held_out"))
-    train = rows.filter(~F.col("held_out")).join(labels.select("doc_id", "toxic"), "doc_id")
-    lexicon = learn_lexicon(train.select("text", "toxic"))
+    train = rows.filter(~F.col("held_out")).select("doc_id", "text", text_hash().alias("text_hash"))
+    marks = train.select("doc_id", "text_hash").join(labels.select("doc_id", "toxic"), "doc_id")
+    lexicon = learn_from_marks(train.select("text", "text_hash"), marks.select("text_hash", "toxic"))
     return score_toxicity(rows, lexicon).select(
         "doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
