@@ -24,7 +24,7 @@ from innledger.session import work_dir
 from innledger.functions.conform import clean_code, conform
 from innledger.sources import snapshots
 from innledger.sources.tables import HotelTables, file_version, read_raw, table_path
-from innledger.streaming import live
+from innledger.streaming import live, sittings
 
 W = DEFAULT_WINDOW
 SITE = DEFAULT_SITE
@@ -389,6 +389,13 @@ def live_room_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read_rack_counts(spark, f"{base}/counts")
 
 
+def live_sittings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sittings of orders charged to guest rooms, from the stream of postings."""
+    base = work_dir(spark, "live_sittings", _run_id(tables_dir, sittings.DEFINITION + file_version(spark, tables_dir, "bills")))
+    sittings.run_live_sittings(spark, live.stream_table(spark, tables_dir, "bills"), f"{base}/batches", f"{base}/checkpoint")
+    return sittings.read_sittings(spark, f"{base}/batches")
+
+
 # ---- further reports -----------------------------------------------------------------------
 
 
