@@ -89,6 +89,11 @@ def day_of(ts: Column | str) -> Column:
     return F.to_date(col(ts))
 
 
+def night_of(ts: Column | str) -> Column:
+    """The night that a room charge stands for: its posting day, or the day before at exactly midnight."""
+    return F.to_date(col(ts) - F.lit(timedelta(microseconds=1)))
+
+
 def blank_to_empty(c: Column | str) -> Column:
     """Text with NULL shown as ''."""
     return F.coalesce(col(c), F.lit(""))

@@ -24,7 +24,7 @@ from innledger.session import work_dir
 from innledger.functions.conform import clean_code, conform
 from innledger.sources import snapshots
 from innledger.sources.tables import HotelTables, file_version, read_raw, table_path
-from innledger.streaming import live, sittings
+from innledger.streaming import charge_check, live, sittings
 
 W = DEFAULT_WINDOW
 SITE = DEFAULT_SITE
@@ -396,6 +396,15 @@ def live_sittings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sittings.read_sittings(spark, f"{base}/batches")
 
 
+def live_charge_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nights charged by room postings or on master bills only, from the streams of both."""
+    version = "".join(file_version(spark, tables_dir, name) for name in ("bills", "bill_nights"))
+    base = work_dir(spark, "live_charge_check", _run_id(tables_dir, charge_check.DEFINITION + version))
+    charges = charge_check.night_charges(*(live.stream_table(spark, tables_dir, name) for name in ("bills", "bill_nights")))
+    charge_check.run_live_charge_check(spark, charges, f"{base}/batches", f"{base}/checkpoint")
+    return charge_check.read_one_sided_nights(spark, f"{base}/batches")
+
+
 # ---- further reports -----------------------------------------------------------------------
 
 

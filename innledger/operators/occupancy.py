@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, Site
 from innledger.functions.calendar import day_spine
-from innledger.functions.expressions import day_of, is_live, pct_half_even
+from innledger.functions.expressions import day_of, is_live, night_of, pct_half_even
 from innledger.operators.daily import dense, measures_from, prefix_sums, range_sums, with_previous
 from innledger.operators.daybook import day_book
 
@@ -209,11 +209,10 @@ def actual_stays(bills: DataFrame, house_room: str = "999") -> DataFrame:
     midnight. Charges are reduced to nights before runs are looked for, so a room's window holds as many
     rows as it has nights, however often each was charged.
     """
-    midnight = F.date_format("bill_ts", "HH:mm:ss.SSSSSS") == "00:00:00.000000"
     charges = bills.filter(is_live() & (F.col("code") == "RC") & (F.col("room_no") != "") & (F.col("room_no") != house_room))
-    nights = charges.groupBy(
-        "room_no", day_of("arrival_ts").alias("arrival_date"), F.date_sub(day_of("bill_ts"), midnight.cast("int")).alias("night")
-    ).agg(F.max(day_of("departure_ts")).alias("booked"))
+    nights = charges.groupBy("room_no", day_of("arrival_ts").alias("arrival_date"), night_of("bill_ts").alias("night")).agg(
+        F.max(day_of("departure_ts")).alias("booked")
+    )
     number = F.row_number().over(Window.partitionBy("room_no", "arrival_date").orderBy("night"))
     left_on = F.date_add(F.max("night"), 1)
     return (

@@ -45,3 +45,11 @@ def latest_version(spark: SparkSession, table: str) -> str:
     if not complete:
         raise FileNotFoundError(f"no complete version under {folder}")
     return max(complete)[2]
+
+
+def batch_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folder of each complete batch; of several tries of a batch the last."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    tries = sorted((f.getModificationTime(), f.getPath().getParent().toString()) for f in found)
+    return {int(path.rsplit("/", 1)[1].split("-")[0]): path for _, path in tries}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.conform import conform
 from innledger.functions.expressions import amt, is_live, money2, rate_or_one
+from innledger.sources.versions import batch_folders
 
 DEFINITION = "sittings-v1"
 OUTLETS = ("RES", "BAR", "COF")
@@ -52,19 +53,11 @@ def _time(at: datetime) -> Column:
     return F.lit(at.isoformat()).cast("timestamp_ntz")
 
 
-def _batches(spark: SparkSession, table: str) -> dict[int, str]:
-    """The folder of each complete batch; of several tries of a batch the last."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    tries = sorted((f.getModificationTime(), f.getPath().getParent().toString()) for f in found)
-    return {int(path.rsplit("/", 1)[1].split("-")[0]): path for _, path in tries}
-
-
 def run_live_sittings(spark: SparkSession, postings: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Keep the sittings in `table` current from a stream of raw postings."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = max(((n, path) for n, path in _batches(spark, table).items() if n < batch_id), default=None)
+        before = max(((n, path) for n, path in batch_folders(spark, table).items() if n < batch_id), default=None)
         orders = outlet_orders(batch).persist()
         try:
             newest = orders.agg(F.max("ended")).first()[0]
@@ -92,7 +85,7 @@ def run_live_sittings(spark: SparkSession, postings: DataFrame, table: str, chec
 
 def read_parts(spark: SparkSession, table: str, kind: str) -> DataFrame:
     """Sittings that are `finished` or `open`, or `late` orders, as the batches wrote them."""
-    batches = _batches(spark, table)
+    batches = batch_folders(spark, table)
     folders = [batches[max(batches)]] if kind == "open" else list(batches.values())
     rows = spark.read.parquet(folders[0])
     for folder in folders[1:]:

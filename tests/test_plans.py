@@ -5,7 +5,7 @@ import pytest
 from innledger import jobs
 
 ALL = sorted(n[: -len("_job")] for n in dir(jobs) if n.endswith("_job"))
-STREAMS = {"live_daily_kpis", "live_room_status", "live_sittings", "load_hotel_tables", "report_json"}
+STREAMS = {"live_daily_kpis", "live_room_status", "live_sittings", "live_charge_check", "load_hotel_tables", "report_json"}
 
 
 def plan_of(df):
