@@ -22,7 +22,7 @@ from innledger.operators import (
 from innledger.plans import finance, reports
 from innledger.session import work_dir
 from innledger.functions.conform import clean_code, conform
-from innledger.sources import snapshots
+from innledger.sources import links, snapshots
 from innledger.sources.tables import HotelTables, file_version, read_raw, table_path
 from innledger.streaming import charge_check, live, sittings
 
@@ -516,3 +516,9 @@ def distinct_guests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     summaries = work_dir(spark, "guests_by_day")
     guest_counts.summarise_guests(_tables(spark, tables_dir).guests, summaries, W.date_from - timedelta(days=364), W.date_to)
     return guest_counts.distinct_guests(spark, summaries, W.date_from, W.date_to)
+
+
+def check_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    names = {column.split(".")[0] for link in links.LINKS.items() for column in link}
+    return links.check_links(spark, {name: t.optional(name) for name in names}, work_dir(spark, "broken_links"))
