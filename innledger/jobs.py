@@ -315,7 +315,7 @@ def global_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def master_folio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return folio.master_folio(t.master_bills, t.bills, t.bill_nights).orderBy("master_bill_id", "line_no")
+    return folio.master_folio(t.master_bills, t.bills, t.bill_nights)
 
 
 def report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +324,7 @@ def report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = folio.folio_documents(folio.master_folio(t.master_bills, t.bills, t.bill_nights))
     path = work_dir(spark, "folio_documents")
     folio.write_json_lines(docs, path)
-    return folio.read_json_lines(spark, path).orderBy("master_bill_id")
+    return folio.read_json_lines(spark, path)
 
 
 # ---- composite daily reports ---------------------------------------------------------------

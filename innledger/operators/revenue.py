@@ -190,7 +190,7 @@ def room_revenue_detail(
         shown_rate("fx_rate").alias("fx_rate"),
         money2(total_home).alias("total_home"),
         F.coalesce(F.col("pay_mode") == 3, F.lit(False)).alias("is_comp"),
-    ).orderBy("bill_ts", "room_no")
+    )
 
 
 def _sales_columns() -> list:
@@ -213,7 +213,7 @@ def spa_sales(bills: DataFrame, date_from: date, date_to: date) -> DataFrame:
     rows = _posting_range(bills, date_from, date_to).filter(F.col("code") == "SPA")
     return rows.select(
         *_sales_columns(), "receipt_no", "pay_mode", sales_pay_label().alias("pay_label")
-    ).orderBy("bill_ts", "bill_no")
+    )
 
 
 # Outlet names and the bill codes they select.
@@ -237,7 +237,7 @@ def restaurant_sales(bills: DataFrame, date_from: date, date_to: date, outlet: s
         amt("food_amount").alias("food_amount"),
         amt("beverage_amount").alias("beverage_amount"),
         sales_pay_label().alias("pay_label"),
-    ).orderBy("bill_ts", "bill_no")
+    )
 
 
 def recent_bills(
