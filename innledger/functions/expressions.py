@@ -175,15 +175,20 @@ def search_pay_label(pay_mode: Column | str = "pay_mode") -> Column:
     )
 
 
+def midnight(day: date) -> Column:
+    """The start of a day as a local timestamp literal."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def posted_between(df, ts: str, lo: date, hi: date | None = None):
     """Rows whose timestamp falls on a day in [lo, hi] (hi None: no upper bound).
 
     The bounds are timestamp literals, so Parquet row groups are skipped by their min/max; on a
     month-partitioned snapshot the matching posting_month partitions are pruned as well.
     """
-    cond = F.col(ts) >= F.lit(lo.isoformat()).cast("timestamp_ntz")
+    cond = F.col(ts) >= midnight(lo)
     if hi is not None:
-        cond = cond & (F.col(ts) < F.lit((hi + timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) < midnight(hi + timedelta(days=1)))
     if "posting_month" in df.columns:
         cond = cond & (F.col("posting_month") >= F.lit(lo.strftime("%Y-%m")))
         if hi is not None:

@@ -1,8 +1,9 @@
 """Runnable jobs: each reads the hotel tables from a folder and runs one report with the site's
-configured window and constants. They are the entry points a scheduler (or `spark-submit`) calls.
+constants. They are the entry points a scheduler (or `spark-submit`) calls.
 
-Every job takes `(spark, tables_dir)` and returns a DataFrame; no report brings its data to the
-Spark driver (the snapshot loader only gathers one count per table).
+Every job takes `(spark, tables_dir)` and, where dates matter, the `window` to report on. It returns a
+DataFrame; no report brings its data to the Spark driver (the snapshot loader only gathers one count
+per table).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW
+from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow
 from innledger.functions.calendar import latest_fiscal_start, stand_in_bs_months
 from innledger.functions.expressions import day_of
 from innledger.operators import (
@@ -26,7 +27,6 @@ from innledger.sources import links, snapshots
 from innledger.sources.tables import HotelTables, file_version, read_raw, table_path
 from innledger.streaming import charge_check, live, sittings
 
-W = DEFAULT_WINDOW
 SITE = DEFAULT_SITE
 
 
@@ -40,58 +40,58 @@ def _months(spark: SparkSession) -> DataFrame:
     return stand_in_bs_months(spark)
 
 
-def _pnl_range():
+def _pnl_range(window: ReportWindow):
     """The profit-and-loss range: latest 17 July on or before the reporting day, to that day."""
-    return latest_fiscal_start(W.as_of, SITE), W.as_of
+    return latest_fiscal_start(window.as_of, SITE), window.as_of
 
 
 # ---- revenue -------------------------------------------------------------------------------
 
 
-def department_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.department_revenue(spark, _tables(spark, tables_dir).bills, W, SITE)
+def department_revenue_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return revenue.department_revenue(spark, _tables(spark, tables_dir).bills, window, SITE)
 
 
-def revenue_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.revenue_statement(spark, _tables(spark, tables_dir).bills, W, SITE)
+def revenue_statement_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return revenue.revenue_statement(spark, _tables(spark, tables_dir).bills, window, SITE)
 
 
-def stats_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.stats_revenue(spark, _tables(spark, tables_dir).bills, W, SITE)
+def stats_revenue_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return revenue.stats_revenue(spark, _tables(spark, tables_dir).bills, window, SITE)
 
 
-def revenue_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.revenue_overview(_tables(spark, tables_dir).bills, W.date_from, W.date_to, SITE)
+def revenue_overview_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return revenue.revenue_overview(_tables(spark, tables_dir).bills, window.date_from, window.date_to, SITE)
 
 
-def room_revenue_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.room_revenue_detail(_tables(spark, tables_dir).bills, W.date_from, W.date_to, SITE)
+def room_revenue_detail_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return revenue.room_revenue_detail(_tables(spark, tables_dir).bills, window.date_from, window.date_to, SITE)
 
 
-def spa_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.spa_sales(_tables(spark, tables_dir).bills, W.date_from, W.date_to)
+def spa_sales_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return revenue.spa_sales(_tables(spark, tables_dir).bills, window.date_from, window.date_to)
 
 
-def restaurant_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.restaurant_sales(_tables(spark, tables_dir).bills, W.date_from, W.date_to, "All")
+def restaurant_sales_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return revenue.restaurant_sales(_tables(spark, tables_dir).bills, window.date_from, window.date_to, "All")
 
 
-def recent_bills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.recent_bills(_tables(spark, tables_dir).bills, W.as_of, 90)
+def recent_bills_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return revenue.recent_bills(_tables(spark, tables_dir).bills, window.as_of, 90)
 
 
-def revenue_by_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lo, hi = _pnl_range()
+def revenue_by_code_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    lo, hi = _pnl_range(window)
     return revenue.revenue_by_code(_tables(spark, tables_dir).bills, lo, hi, SITE)
 
 
-def revenue_by_department_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lo, hi = _pnl_range()
+def revenue_by_department_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    lo, hi = _pnl_range(window)
     return revenue.revenue_by_department(revenue.revenue_by_code(_tables(spark, tables_dir).bills, lo, hi, SITE))
 
 
-def cash_received_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cash_received(spark, _tables(spark, tables_dir).bills, _months(spark), W, SITE)
+def cash_received_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return reports.cash_received(spark, _tables(spark, tables_dir).bills, _months(spark), window, SITE)
 
 
 # ---- calendar ------------------------------------------------------------------------------
@@ -106,7 +106,7 @@ def with_bs_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar_ops.with_bs_date(days, "day", _months(spark)).orderBy("day")
 
 
-def bs_to_ad_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bs_to_ad_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Converts BS triples read from the night audit: year 2080 + occupied mod 3, month arrivals
     mod 14, day pax mod 34 (so some are invalid)."""
     audit = _tables(spark, tables_dir).night_audit
@@ -116,12 +116,12 @@ def bs_to_ad_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("arrivals") % 14).cast("int").alias("bs_month"),
         (F.col("pax") % 34).cast("int").alias("bs_day"),
     )
-    return calendar_ops.bs_to_ad(triples, _months(spark), W.as_of)
+    return calendar_ops.bs_to_ad(triples, _months(spark), window.as_of)
 
 
-def reporting_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reporting_periods_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     days = _posting_days(_tables(spark, tables_dir).bills)
-    return calendar_ops.reporting_periods(days, _months(spark), W.as_of).orderBy("day")
+    return calendar_ops.reporting_periods(days, _months(spark), window.as_of).orderBy("day")
 
 
 def with_fiscal_start_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,26 +133,26 @@ def with_fiscal_start_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- occupancy -----------------------------------------------------------------------------
 
 
-def daily_occupancy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_occupancy_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return occupancy.daily_occupancy(spark, t.bills, t.rooms, W, SITE)
+    return occupancy.daily_occupancy(spark, t.bills, t.rooms, window, SITE)
 
 
-def daily_pax_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return occupancy.daily_pax(spark, _tables(spark, tables_dir).stays, W)
+def daily_pax_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return occupancy.daily_pax(spark, _tables(spark, tables_dir).stays, window)
 
 
-def daily_checkouts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return occupancy.daily_checkouts(spark, _tables(spark, tables_dir).stays, W)
+def daily_checkouts_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return occupancy.daily_checkouts(spark, _tables(spark, tables_dir).stays, window)
 
 
-def occupancy_to_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return occupancy.occupancy_to_date(spark, _tables(spark, tables_dir).bills, _months(spark), W, SITE)
+def occupancy_to_date_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return occupancy.occupancy_to_date(spark, _tables(spark, tables_dir).bills, _months(spark), window, SITE)
 
 
-def range_occupancy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def range_occupancy_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    periods = occupancy.rolling_periods(spark, W)
+    periods = occupancy.rolling_periods(spark, window)
     return occupancy.range_occupancy(spark, t.bills, t.rooms, periods, SITE).orderBy("day", "period")
 
 
@@ -160,8 +160,8 @@ def live_occupancy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occupancy.live_occupancy(_tables(spark, tables_dir).rooms, SITE)
 
 
-def audit_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return occupancy.audit_snapshot(spark, _tables(spark, tables_dir).night_audit, W)
+def audit_snapshot_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return occupancy.audit_snapshot(spark, _tables(spark, tables_dir).night_audit, window)
 
 
 
@@ -169,34 +169,34 @@ def audit_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- ledger --------------------------------------------------------------------------------
 
 
-def _gl_activity(t: HotelTables) -> DataFrame:
-    lo, hi = _pnl_range()
+def _gl_activity(t: HotelTables, window: ReportWindow) -> DataFrame:
+    lo, hi = _pnl_range(window)
     return ledger.gl_activity(t.gl_lines, t.accounts, t.store_transactions, t.journal_vouchers, lo, hi)
 
 
-def gl_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _gl_activity(_tables(spark, tables_dir))
+def gl_activity_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return _gl_activity(_tables(spark, tables_dir), window)
 
 
 def expense_tree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.expense_tree(_tables(spark, tables_dir).accounts)
 
 
-def classify_expenses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classify_expenses_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return ledger.classify_expenses(_gl_activity(t), ledger.expense_categories(t.accounts, SITE)).orderBy("code")
+    return ledger.classify_expenses(_gl_activity(t, window), ledger.expense_categories(t.accounts, SITE)).orderBy("code")
 
 
-def income_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger.income_split(_gl_activity(_tables(spark, tables_dir)), SITE).orderBy("code")
+def income_split_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return ledger.income_split(_gl_activity(_tables(spark, tables_dir), window), SITE).orderBy("code")
 
 
-def profit_and_loss_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return finance.profit_and_loss(spark, _tables(spark, tables_dir), W.as_of, site=SITE)
+def profit_and_loss_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return finance.profit_and_loss(spark, _tables(spark, tables_dir), window.as_of, site=SITE)
 
 
-def fiscal_year_profit_and_loss_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return finance.fiscal_year_profit_and_loss(spark, _tables(spark, tables_dir), W.date_from, W.date_to, SITE)
+def fiscal_year_profit_and_loss_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return finance.fiscal_year_profit_and_loss(spark, _tables(spark, tables_dir), window.date_from, window.date_to, SITE)
 
 
 def account_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,41 +204,41 @@ def account_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.account_balance(t.gl_lines, t.accounts)
 
 
-def _cash_balances(t: HotelTables) -> DataFrame:
-    lo, hi = _pnl_range()
+def _cash_balances(t: HotelTables, window: ReportWindow) -> DataFrame:
+    lo, hi = _pnl_range(window)
     return ledger.cash_account_balances(t.gl_lines, t.accounts, t.store_transactions, t.journal_vouchers, lo, hi)
 
 
-def cash_account_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cash_balances(_tables(spark, tables_dir))
+def cash_account_balances_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return _cash_balances(_tables(spark, tables_dir), window)
 
 
 def sub_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.sub_accounts(_tables(spark, tables_dir).accounts, SITE.main_cash_account)
 
 
-def cash_parent_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger.cash_parent_totals(spark, _cash_balances(_tables(spark, tables_dir)), SITE.expected_cash)
+def cash_parent_totals_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return ledger.cash_parent_totals(spark, _cash_balances(_tables(spark, tables_dir), window), SITE.expected_cash)
 
 
-def cash_account_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return finance.cash_account_report(spark, _tables(spark, tables_dir), W.as_of, SITE)
+def cash_account_report_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return finance.cash_account_report(spark, _tables(spark, tables_dir), window.as_of, SITE)
 
 
-def transactions_by_ref_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lo, hi = _pnl_range()
+def transactions_by_ref_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    lo, hi = _pnl_range(window)
     return ledger.transactions_by_ref(_tables(spark, tables_dir).store_transactions, lo, hi)
 
 
-def gl_by_account_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gl_by_account_type_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    lo, hi = _pnl_range()
+    lo, hi = _pnl_range(window)
     return ledger.gl_by_account_type(t.gl_lines, t.accounts, t.store_transactions, lo, hi)
 
 
-def voucher_prefixes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def voucher_prefixes_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    lo, hi = _pnl_range()
+    lo, hi = _pnl_range(window)
     return ledger.voucher_prefixes(t.gl_lines, t.store_transactions, lo, hi)
 
 
@@ -246,8 +246,8 @@ def voucher_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.voucher_sample(_tables(spark, tables_dir).raw("gl_lines"), "Iss", 5)
 
 
-def ledger_diagnostics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lo, hi = _pnl_range()
+def ledger_diagnostics_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    lo, hi = _pnl_range(window)
     return finance.ledger_diagnostics(_tables(spark, tables_dir), lo, hi)
 
 
@@ -261,19 +261,19 @@ def rack_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frontdesk.rack_counts(_tables(spark, tables_dir).rooms)
 
 
-def room_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def room_grid_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return frontdesk.room_grid(t.rooms, t.guests, W.as_of)
+    return frontdesk.room_grid(t.rooms, t.guests, window.as_of)
 
 
-def room_grid_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def room_grid_summary_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return frontdesk.room_grid_summary(frontdesk.room_grid(t.rooms, t.guests, W.as_of))
+    return frontdesk.room_grid_summary(frontdesk.room_grid(t.rooms, t.guests, window.as_of))
 
 
-def room_rack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def room_rack_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return frontdesk.room_rack(t.rooms, t.guests, t.stays, t.reservations, t.bills, W.as_of)
+    return frontdesk.room_rack(t.rooms, t.guests, t.stays, t.reservations, t.bills, window.as_of)
 
 
 def inhouse_guests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,18 +281,18 @@ def inhouse_guests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frontdesk.inhouse_guests(t.guests, t.rooms, t.reservations)
 
 
-def reservation_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reservation_list_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return frontdesk.reservation_list(t.stays, t.reservations, t.rooms, "upcoming", W.as_of, 30)
+    return frontdesk.reservation_list(t.stays, t.reservations, t.rooms, "upcoming", window.as_of, 30)
 
 
-def open_movements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def open_movements_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return frontdesk.open_movements(spark, t.stays, t.reservations, W)
+    return frontdesk.open_movements(spark, t.stays, t.reservations, window)
 
 
-def expected_movements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frontdesk.expected_movements(spark, _tables(spark, tables_dir).stays, W)
+def expected_movements_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return frontdesk.expected_movements(spark, _tables(spark, tables_dir).stays, window)
 
 
 def search_guests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,9 +313,9 @@ def global_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.global_search(t.guests, t.bills, t.bill_nights, t.reservations, SEARCH_TEXT, SEARCH_K)
 
 
-def master_folio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def master_folio_job(spark: SparkSession, tables_dir: str, mb_ids: list[int] | None = None) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return folio.master_folio(t.master_bills, t.bills, t.bill_nights)
+    return folio.master_folio(t.master_bills, t.bills, t.bill_nights, mb_ids)
 
 
 def report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,24 +330,24 @@ def report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- composite daily reports ---------------------------------------------------------------
 
 
-def daily_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_dashboard(spark, _tables(spark, tables_dir), _months(spark), W, SITE)
+def daily_dashboard_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return reports.daily_dashboard(spark, _tables(spark, tables_dir), _months(spark), window, SITE)
 
 
-def occupancy_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.occupancy_report(spark, _tables(spark, tables_dir), _months(spark), W, SITE)
+def occupancy_report_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return reports.occupancy_report(spark, _tables(spark, tables_dir), _months(spark), window, SITE)
 
 
-def daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_stats(spark, _tables(spark, tables_dir), W, SITE)
+def daily_stats_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return reports.daily_stats(spark, _tables(spark, tables_dir), window, SITE)
 
 
-def daily_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_digest(spark, _tables(spark, tables_dir), _months(spark), "Daily Report", W, SITE)
+def daily_digest_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return reports.daily_digest(spark, _tables(spark, tables_dir), _months(spark), "Daily Report", window, SITE)
 
 
-def bs_month_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.bs_month_summary(spark, _tables(spark, tables_dir).bills, _months(spark), W, SITE)
+def bs_month_summary_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return reports.bs_month_summary(spark, _tables(spark, tables_dir).bills, _months(spark), window, SITE)
 
 
 # ---- sources and streams -------------------------------------------------------------------
@@ -408,21 +408,21 @@ def live_charge_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- further reports -----------------------------------------------------------------------
 
 
-def room_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.room_kpis(spark, _tables(spark, tables_dir).bills, _tables(spark, tables_dir).rooms, W, SITE)
+def room_kpis_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return revenue.room_kpis(spark, _tables(spark, tables_dir).bills, _tables(spark, tables_dir).rooms, window, SITE)
 
 
 def room_type_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frontdesk.room_type_rates(conform(spark.read.parquet(table_path(spark, tables_dir, "room_types"))))
 
 
-def void_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.void_audit(_tables(spark, tables_dir).bills, W.date_from, W.date_to)
+def void_audit_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return revenue.void_audit(_tables(spark, tables_dir).bills, window.date_from, window.date_to)
 
 
-def source_of_business_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def source_of_business_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return frontdesk.source_of_business(t.stays, t.reservations, W)
+    return frontdesk.source_of_business(t.stays, t.reservations, window)
 
 
 def folio_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,8 +430,8 @@ def folio_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folio.folio_balances(folio.master_folio(t.master_bills, t.bills, t.bill_nights), SITE.non_revenue_codes)
 
 
-def guest_nationality_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frontdesk.guest_nationality_mix(_tables(spark, tables_dir).guests, W)
+def guest_nationality_mix_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return frontdesk.guest_nationality_mix(_tables(spark, tables_dir).guests, window)
 
 
 # ---- room planning, dishes and the month's close -------------------------------------------
@@ -442,19 +442,19 @@ def double_bookings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roomplan.double_bookings(t.stays, t.rooms)
 
 
-def missing_room_charges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missing_room_charges_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return roomplan.missing_room_charges(t.stays, t.rooms, t.bills, t.bill_nights, W)
+    return roomplan.missing_room_charges(t.stays, t.rooms, t.bills, t.bill_nights, window)
 
 
-def room_availability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def room_availability_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return roomplan.room_availability(t.stays, t.rooms, t.optional("room_types"), W.as_of)
+    return roomplan.room_availability(t.stays, t.rooms, t.optional("room_types"), window.as_of)
 
 
-def assign_rooms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assign_rooms_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return roomplan.assign_rooms(spark, t.stays, t.rooms, t.optional("room_types"), W.as_of)
+    return roomplan.assign_rooms(spark, t.stays, t.rooms, t.optional("room_types"), window.as_of)
 
 
 def balance_sheet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -472,10 +472,10 @@ def clean_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return books.clean_postings(spark, _tables(spark, tables_dir).bills, work_dir(spark, "clean_postings"), SITE)
 
 
-def dish_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dish_report_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     t = _tables(spark, tables_dir)
     tables = (t.optional(name) for name in ("bill_items", "menu", "covers"))
-    return revenue.dish_report(*tables, W.date_from, W.date_to, "All")
+    return revenue.dish_report(*tables, window.date_from, window.date_to, "All")
 
 
 def dish_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -488,8 +488,8 @@ def dish_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 INDEXED_SEARCHES = ("KA", "ra_so", "lu%ta", "101", "मे")
 
 
-def room_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast.room_forecast(spark, _tables(spark, tables_dir).bills, W.as_of, site=SITE)
+def room_forecast_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    return forecast.room_forecast(spark, _tables(spark, tables_dir).bills, window.as_of, site=SITE)
 
 
 def search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -511,11 +511,11 @@ def revenue_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_cube(_tables(spark, tables_dir).bills, SITE)
 
 
-def distinct_guests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_guests_job(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Counts for the week, month and year that end on each day."""
     summaries = work_dir(spark, "guests_by_day")
-    guest_counts.summarise_guests(_tables(spark, tables_dir).guests, summaries, W.date_from - timedelta(days=364), W.date_to)
-    return guest_counts.distinct_guests(spark, summaries, W.date_from, W.date_to)
+    guest_counts.summarise_guests(_tables(spark, tables_dir).guests, summaries, window.date_from - timedelta(days=364), window.date_to)
+    return guest_counts.distinct_guests(spark, summaries, window.date_from, window.date_to)
 
 
 def check_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,22 +9,32 @@ room against all stays of that room).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from innledger.functions.conform import clean_code
-from innledger.functions.expressions import amt, day_of, is_live, money2, rate_or_one
+from innledger.functions.expressions import amt, day_of, is_live, money2, posted_between, rate_or_one
 from innledger.sources import export
 from innledger.sources.export import report_json
 
 
-def master_folio(master_bills: DataFrame, bills: DataFrame, bill_nights: DataFrame) -> DataFrame:
-    """Folio lines of every master bill, numbered in folio order.
+def master_folio(
+    master_bills: DataFrame, bills: DataFrame, bill_nights: DataFrame, mb_ids: list[int] | None = None
+) -> DataFrame:
+    """Folio lines of every master bill, or of those in `mb_ids`, numbered in folio order.
 
     Order: day, postings before nightly charges, posting time, then bill number. A night may show
-    twice (as a posting and as a nightly charge), as in the source system.
+    twice (as a posting and as a nightly charge), as in the source system. For chosen master bills, only
+    postings from the first arrival to the day after the last departure are read; an unknown id has no lines.
     """
+    if mb_ids is not None:
+        chosen = F.col("master_bill_id").isin(*mb_ids)
+        master_bills, bill_nights = master_bills.filter(chosen), bill_nights.filter(chosen)
+        first, last = master_bills.agg(F.min(day_of("arrival_ts")), F.max(day_of("departure_ts"))).first()
+        bills = posted_between(bills, "bill_ts", first, last + timedelta(days=1)) if last else bills.limit(0)
     mb = master_bills.select(
         "master_bill_id",
         clean_code(F.split_part(F.col("room_list"), F.lit(","), F.lit(1))).alias("first_room"),
@@ -42,7 +52,7 @@ def master_folio(master_bills: DataFrame, bills: DataFrame, bill_nights: DataFra
     # Only rooms listed first on some master bill can match; dropping the others (house room,
     # walk-ins) before the (room, day) join keeps them out of its shuffle. The room set is bounded
     # by the property's rooms, so Spark broadcasts it on size.
-    first_rooms = stay_days.select(F.col("first_room").alias("room_no")).distinct()
+    first_rooms = mb.filter("first_room <> ''").select(F.col("first_room").alias("room_no")).distinct()
     posts = (
         bills.filter(is_live("is_void") & F.col("room_no").isNotNull())
         .join(first_rooms, "room_no", "left_semi")

@@ -189,10 +189,9 @@ def reservation_list(
 def _movements(
     spark: SparkSession, s: DataFrame, window: ReportWindow, first: str, first_cond
 ) -> DataFrame:
-    arr = s.select(day_of("arrival_ts").alias("day"), first_cond.alias("_a"), F.lit(False).alias("_d"))
-    dep = s.select(day_of("departure_ts").alias("day"), F.lit(False).alias("_a"), F.lit(True).alias("_d"))
+    move = lambda ts, first_, departs: F.struct(day_of(ts).alias("day"), first_.alias("_a"), F.lit(departs).alias("_d"))
     per_day = (
-        arr.unionByName(dep)
+        s.select(F.inline(F.array(move("arrival_ts", first_cond, False), move("departure_ts", F.lit(False), True))))
         .filter(F.col("day").between(F.lit(window.date_from), F.lit(window.date_to)))
         .groupBy("day")
         .agg(F.count_if(F.col("_a")).alias(first), F.count_if(F.col("_d")).alias("departures"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from innledger.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, Site
 from innledger.functions.calendar import day_spine
-from innledger.functions.expressions import day_of, is_live, night_of, pct_half_even
+from innledger.functions.expressions import day_of, is_live, midnight, night_of, pct_half_even
 from innledger.operators.daily import dense, measures_from, prefix_sums, range_sums, with_previous
 from innledger.operators.daybook import day_book
 
@@ -69,7 +69,9 @@ def stay_days(stays: DataFrame, lo: date, hi: date) -> DataFrame:
     last = F.least(dep, F.lit(hi))
     return (
         uncancelled_stays(stays)
-        .filter(F.col("departure_ts").isNotNull() & (first <= last))
+        # Plain bounds on both columns, which the scan can use to skip row groups.
+        .filter((F.col("departure_ts") >= midnight(lo)) & (F.col("arrival_ts") < midnight(hi + timedelta(days=1))))
+        .filter(first <= last)
         .select("stay_id", "pax", F.explode(F.sequence(first, last)).alias("day"))
     )
 

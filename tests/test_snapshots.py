@@ -12,6 +12,8 @@ from innledger.sources import snapshots
 from innledger.sources.schemas import SchemaMismatch
 from innledger.sources.tables import read_raw
 
+from .helpers import bag
+
 
 @pytest.fixture(scope="module")
 def snapshot_dir(spark, small_dir):
@@ -51,3 +53,14 @@ def test_posting_window_prunes_month_partitions(spark, snapshot_dir):
     read = df.count()
     assert months > 12 and read > 0
     assert spark.read.parquet(os.path.join(snapshot_dir, "bills")).filter(F.col("posting_month") < "2024-07").count() > 0
+
+
+def test_one_folio_reads_only_the_months_of_its_stay(spark, small_dir, snapshot_dir):
+    stays = jobs._tables(spark, small_dir).master_bills.filter("arrival_ts between '2024-03-05' and '2024-03-20' and departure_ts < '2024-03-28'")
+    ids = [r.master_bill_id for r in stays.orderBy("master_bill_id").limit(2).collect()]
+    chosen = jobs.master_folio_job(spark, snapshot_dir, ids)
+    whole = jobs.master_folio_job(spark, small_dir).filter(F.col("master_bill_id").isin(ids))
+    assert bag(chosen.collect()) == bag(whole.collect()) and chosen.count() > 0
+    files = chosen.filter("source = 'posting'")._jdf.queryExecution().executedPlan().toString()
+    assert "(posting_month#" in files and ">= 2024-03)" in files and "<= 2024-03)" in files
+    assert jobs.master_folio_job(spark, small_dir, [-1]).count() == 0
