@@ -20,6 +20,8 @@ from innledger.session import materialize
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 GROUP_ROWS = 1000
+# Up to this many sources, their table of targets (a few MB at most) is broadcast.
+BROADCAST_SOURCES = 100_000
 _SETTLED = 1e-9
 
 
@@ -111,7 +113,7 @@ def balanced_copies(
     same = units["source"].eqNullSafe(targets["source"])
     whole = F.floor(F.col("rate") + _SETTLED)
     pool = (
-        units.join(F.broadcast(targets), same).drop(targets["source"])  # one row per source
+        units.join(targets, same).drop(targets["source"])
         .withColumn("rate", rate)
         .withColumns({
             "base": whole.cast("int"),
@@ -166,7 +168,8 @@ def mix_sources(
         [(t["source"], t["n"], t["units"], targets[t["source"]]) for t in totals],
         "source string, source_size bigint, source_units bigint, target double",
     )
-    copies = balanced_copies(spark, units, table, seed)
+    # With web hosts as sources the table may be large; it is then joined by source instead.
+    copies = balanced_copies(spark, units, F.broadcast(table) if len(totals) <= BROADCAST_SOURCES else table, seed)
     keys = {c: F.col(c) for c in ("source", "doc_id", "size")}
     decided = copies.select(*(k.alias(f"__{c}") for c, k in keys.items()), "source_size", "target", "copies")
     same = [docs[c].eqNullSafe(decided[f"__{c}"]) for c in keys]

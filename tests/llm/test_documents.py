@@ -154,7 +154,7 @@ def test_targets_are_capped_and_reshared():
     assert targets[None] / targets["b"] == pytest.approx(5 / 2)  # weights 5, 2, 1, 5
 
 
-def test_mix_meets_targets(spark):
+def test_mix_meets_targets(spark, monkeypatch):
     rng = random.Random(1)
     rows = [(i, rng.choice(["a", "b", "b", "b", None]), rng.randint(0, 400)) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
@@ -170,6 +170,8 @@ def test_mix_meets_targets(spark):
         assert abs(taken[source] - wanted) <= 800  # two documents at most
         assert abs(number[source] - wanted / size[source] * sum(s == source for _, s, _ in rows)) <= 2
     assert sorted(map(str, mix_sources(spark, docs.repartition(7)).collect())) == sorted(map(str, result))
+    monkeypatch.setattr("innledger.llm.mixing.BROADCAST_SOURCES", 0)  # as with very many sources
+    assert sorted(map(str, mix_sources(spark, docs).collect())) == sorted(map(str, result))
 
 
 def test_places_are_a_permutation(spark):
