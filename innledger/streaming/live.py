@@ -6,7 +6,8 @@
   dropping rows behind a watermark. The daily table has one row per day whatever the data volume,
   so after every micro-batch the whole table is rewritten in place from the state (complete
   mode); a replayed batch writes the same table again (no double count), and the checkpoint makes
-  restarts resume where they stopped.
+  restarts resume where they stopped. Its few rows are brought together by a shuffle: one task over
+  all parts of the state would hold the memory of every part at once.
 * `live_room_status` keeps each room's latest status (last arrival wins) in state, one entry per
   room, and writes the current rack counts after every batch.
 """
@@ -66,7 +67,7 @@ def run_live_daily_kpis(
     query = (
         daily_kpi_stream(postings, site)
         .writeStream.outputMode("complete")
-        .foreachBatch(versions_of(spark, sink, lambda batch: batch.coalesce(1)))
+        .foreachBatch(versions_of(spark, sink, lambda batch: batch.repartition(1)))
         .option("checkpointLocation", checkpoint)
     )
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")

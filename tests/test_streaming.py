@@ -41,6 +41,16 @@ def test_kpi_stream_equals_batch_with_late_row_and_restart(spark, small_dir):
     assert got.filter(F.col("day") == F.lit(first_day)).count() == 1
 
 
+def test_each_part_of_the_daily_state_has_its_own_task(spark, small_dir, tmp_path):
+    """One task for the state of all days would hold the memory of every part at once."""
+    read_raw(spark, small_dir, "bills").limit(100).coalesce(1).write.parquet(f"{tmp_path}/bills")
+    run = live.run_live_daily_kpis(spark, live.stream_table(spark, str(tmp_path), "bills"), f"{tmp_path}/daily", f"{tmp_path}/ck")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {i for job in tracker.getJobIdsForGroup(str(run.runId)) for i in tracker.getJobInfo(job).stageIds}
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts > 1 and parts in {tracker.getStageInfo(i).numTasks for i in stages}
+
+
 def test_room_status_last_arrival_wins(spark, small_dir):
     base = tempfile.mkdtemp(prefix="rooms-")
     rooms = read_raw(spark, small_dir, "rooms")
