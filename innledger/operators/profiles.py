@@ -3,6 +3,9 @@
 Two names are alike when they are equal, in any order of words, once at most one letter is left out of each.
 So likeness is an equality of keys, and no two registrations are ever compared: a guide's passport or an
 agency's address on very many registrations makes no pairs.
+
+Tables with a row for each guest are joined by merging. Their files are so small that Spark would broadcast
+them, many times their size and once for each round of linking, through its driver.
 """
 
 from __future__ import annotations
@@ -45,11 +48,11 @@ def _linked(spark: SparkSession, keys: DataFrame) -> DataFrame:
     chain of spellings of one person has links. Each round is written, so a lost executor costs no earlier one.
     """
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
-    keys = materialize(spark, keys.join(shared, "key"), "profile_keys")
+    keys = materialize(spark, keys.join(shared.hint("merge"), "key"), "profile_keys")
     people, total = keys.select("id", F.col("id").alias("person")).distinct(), None
     while True:
-        lowest = keys.join(people, "id").groupBy("key").agg(F.min("person").alias("person"))
-        people = materialize(spark, keys.join(lowest, "key").groupBy("id").agg(F.min("person").alias("person")), "profile_people")
+        lowest = keys.join(people.hint("merge"), "id").groupBy("key").agg(F.min("person").alias("person"))
+        people = materialize(spark, keys.join(lowest.hint("merge"), "key").groupBy("id").agg(F.min("person").alias("person")), "profile_people")
         before, total = total, people.agg(F.sum(F.col("person").cast("decimal(38,0)"))).first()[0]
         if total == before:
             return people
@@ -67,7 +70,7 @@ def with_profile_id(spark: SparkSession, guests: DataFrame, reservations: DataFr
     text = F.coalesce(nonblank("name"), F.concat_ws(" ", "first_name", "last_name"))
     letters = lambda c: F.regexp_replace(F.upper(blank_to_empty(c)), r"[^\p{L}\p{N}]+", "")
     emails = reservations.select("reservation_id", F.lower(blank_to_empty("email")).alias("_email"))
-    rows = guests.join(emails, "reservation_id", "left").withColumns({
+    rows = guests.join(emails.hint("merge"), "reservation_id", "left").withColumns({
         "_name": F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")),
         "_passport": letters("passport_no"), "_email": blank_to_empty("_email"),
         "_nationality": letters("nationality"), "_country": letters("country"),
@@ -81,9 +84,9 @@ def with_profile_id(spark: SparkSession, guests: DataFrame, reservations: DataFr
     without_passport = [F.when(F.col("passport") == "", e) for e in origin]
     strong = _keys([_tagged("p", "passport"), _tagged("e", "email"), *without_passport], F.col("spellings"))
     people = _linked(spark, known.filter("name <> ''").select("id", F.explode(strong).alias("key")))
-    known = known.join(people, "id", "left").withColumn("person", F.coalesce("person", "id"))
+    known = known.join(people.hint("merge"), "id", "left").withColumn("person", F.coalesce("person", "id"))
     proven = known.filter("name <> '' and passport <> ''").select("person").distinct().withColumn("proven", F.lit(True))
-    known = materialize(spark, known.join(proven, "person", "left"), "profile_people")
+    known = materialize(spark, known.join(proven.hint("merge"), "person", "left"), "profile_people")
 
     alike = F.transform(_keys(origin, F.col("spellings")), lambda k: F.struct(F.lit(False).alias("exact"), k.alias("key")))
     equal = F.transform(_keys(origin, F.slice("spellings", 1, 1)), lambda k: F.struct(F.lit(True).alias("exact"), k.alias("key")))
@@ -94,13 +97,13 @@ def with_profile_id(spark: SparkSession, guests: DataFrame, reservations: DataFr
         F.min("person").alias("low"), F.max("person").alias("high")
     )
     low, high = (lambda exact: F.min(F.when(F.col("exact") == exact, F.col("low")))), (lambda exact: F.max(F.when(F.col("exact") == exact, F.col("high"))))
-    found = known.filter("proven is null").select("person", F.inline(sought)).join(offers, ["exact", "key"]).groupBy("person").agg(
+    found = known.filter("proven is null").select("person", F.inline(sought)).join(offers.hint("merge"), ["exact", "key"]).groupBy("person").agg(
         F.when(low(True).isNotNull(), F.when(low(True) == high(True), low(True))).when(low(False) == high(False), low(False)).alias("joined")
     )
-    profiles = known.join(found, "person", "left").select(
+    profiles = known.join(found.hint("merge"), "person", "left").select(
         *[F.col(c).alias("_" + c) for c in IDENTITY], F.coalesce("joined", "person").alias("profile_id")
     )
-    return rows.join(profiles, own, "left").select(*guests.columns, F.col("_email").alias("email"), F.coalesce("profile_id", "guest_id").alias("profile_id"))
+    return rows.join(profiles.hint("merge"), own, "left").select(*guests.columns, F.col("_email").alias("email"), F.coalesce("profile_id", "guest_id").alias("profile_id"))
 
 
 def guest_profiles(spark: SparkSession, guests: DataFrame, reservations: DataFrame) -> DataFrame:

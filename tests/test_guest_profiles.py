@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from innledger.operators import profiles
 from innledger.operators.profiles import guest_profiles, with_profile_id
 
 from .rows import D, frame
@@ -63,3 +64,13 @@ def test_profiles_sum_up_all_stays(spark):
     assert (mira.first_arrival.day, mira.last_departure.day) == (2, 4)
     empty = guest_profiles(spark, frame(spark, "guests", []), frame(spark, "reservations", []))
     assert empty.count() == 0
+
+
+def test_no_table_of_guests_is_broadcast(spark, monkeypatch):
+    """Neither in the rounds of linking, whose tables are written, nor in what is read from them."""
+    plan, written = (lambda df: df._jdf.queryExecution().executedPlan().toString()), []
+    write = profiles.materialize
+    monkeypatch.setattr(profiles, "materialize", lambda s, df, name: (written.append(plan(df)), write(s, df, name))[1])
+    guests = frame(spark, "guests", [guest(1, "Mira Solen", "P1", "Nepali"), guest(2, "Mira Solem", None, "Nepali")])
+    found = plan(with_profile_id(spark, guests, frame(spark, "reservations", BOOKINGS)))
+    assert len(written) > 3 and not [p for p in [*written, found] if "Broadcast" in p]
