@@ -9,110 +9,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SECTION_TURNS = 64
-CONTEXT_TURNS = 16
 OPEN, CLOSE = "<|start|>", "<|end|>\n"
 
 
-def _place(turns: DataFrame, section_turns: int) -> DataFrame:
-    """Add each turn's position in its conversation, the conversation's size, and where its scene ends.
-
-    Positions come from the sizes of blocks of turn numbers, so that no task orders a whole
-    conversation. A system turn sets the scene up to the end of the next block with a system turn; those
-    of the first such block set it for the whole conversation.
-    """
-    forwards = Window.partitionBy("talk").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    backwards = Window.partitionBy("talk").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        turns.groupBy("talk", "block").agg(F.count("*").alias("n"), F.max(F.col("speaker").eqNullSafe("system")).alias("system"))
-        .withColumn("size", F.sum("n").over(Window.partitionBy("talk")))
-        .filter(F.col("size") > section_turns)  # shorter ones are a single section
-        .withColumns({"before": F.coalesce(F.sum("n").over(forwards), F.lit(0)), "later": F.coalesce(F.max("system").over(forwards), F.lit(False))})
-        .withColumn("next_end", F.last(F.when(F.col("system"), F.col("before") + F.col("n")), ignorenulls=True).over(backwards))
-        .select("talk", "block", "size", "before", F.when(F.col("later"), F.col("next_end")).alias("scene_end"))
-    )
-    within = F.row_number().over(Window.partitionBy("talk", "block").orderBy("turn", "speaker", "said")) - 1
-    placed = turns.withColumn("within", within).join(blocks, ["talk", "block"], "left")
-    return placed.withColumns({
-        "position": F.coalesce("before", F.lit(0)) + F.col("within"),
-        "size": F.coalesce("size", F.lit(1)),
-        "scene_end": F.coalesce("scene_end", "size", F.lit(1)),
-    })
-
-
-def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", section_turns: int = SECTION_TURNS, context_turns: int = CONTEXT_TURNS
-) -> DataFrame:
-    """One training example per conversation section and participant.
+def rotate_perspectives(turns: DataFrame, speaker: str = "role") -> DataFrame:
+    """One training example per conversation and participant, with every turn of the conversation.
 
     `turns` has conv_id, turn, text and the speaker column. The speaker `system` sets the scene and is no
     participant. A turn without a speaker is shown as a user named `unknown` and gives no perspective, as it
-    may be anyone's; a speaker of that name is a participant. A conversation is rendered in sections of
-    `section_turns` turns, so that no task holds a conversation of any length. Before the turns of a later
-    section stand the system turns that set its scene (the conversation's first and the latest ones) and the
-    last `context_turns` turns said before it; they are not trained on again. A turn without a number comes
-    before turn 0, and a turn without a conversation is one by itself. Turns with equal numbers follow the
-    order of speaker and text; NULL texts are empty, and repeated rows stay. Sections in which nobody speaks
-    but the system and missing speakers give no example.
-
-    Columns: conv_id, section, perspective, n_turns (without those put before the section), text, and
-    mask: the start (from 0) and length, in characters, of each stretch to train on (the assistant's
-    words and their end mark). Delimiters inside a turn's text are broken up, so a text can't open a
-    turn of its own.
+    may be anyone's; a speaker of that name is a participant. A turn without a number comes before turn 0,
+    and a turn without a conversation is one by itself. Turns with equal numbers follow the order of speaker
+    and text; NULL texts are empty, and repeated rows stay. Conversations in which nobody speaks but the
+    system and missing speakers give no example.
+
+    Columns: conv_id, perspective, n_turns, text, and mask: the start (from 0) and length, in characters, of
+    each stretch to train on (the assistant's words and their end mark). Delimiters inside a turn's text are
+    broken up, so a text can't open a turn of its own.
     """
     said = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|", "< |")
     alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
-    placed = _place(
-        turns.select(
-            F.struct("conv_id", alone.alias("alone")).alias("talk"), "turn",
-            F.floor(F.coalesce("turn", F.lit(0)) / section_turns).cast("bigint").alias("block"),
-            F.col(speaker).alias("speaker"), said.alias("said"),
-        ),
-        section_turns,
+    told = turns.select(F.struct("conv_id", alone.alias("alone")).alias("talk"), "turn", F.col(speaker).alias("speaker"), said.alias("said"))
+    people = F.collect_set(F.when(F.col("speaker") != "system", F.col("speaker"))).over(Window.partitionBy("talk"))
+    views = told.withColumn("people", people).withColumn("perspective", F.explode("people"))
+
+    own = F.col("speaker").eqNullSafe(F.col("perspective"))
+    header = (
+        F.when(own, F.lit("assistant"))
+        .when(F.col("speaker") == "system", F.lit("system"))
+        .otherwise(F.concat(F.lit("user name="), F.coalesce("speaker", F.lit("unknown"))))
     )
-    section_of = lambda position: F.floor(position / section_turns).cast("bigint")
-    seen_until = F.greatest(F.col("position") + context_turns, F.when(F.col("speaker") == "system", F.col("scene_end") - 1))
-    last = F.greatest(section_of(F.col("position")), section_of(F.least(seen_until, F.col("size") - 1)))
-    sections = (
-        placed.select(
-            "talk", F.explode(F.sequence(section_of(F.col("position")), last)).alias("section"),
-            F.struct("position", "speaker", "said").alias("t"),
-        )
-        .groupBy("talk", "section")
-        .agg(F.sort_array(F.collect_list("t")).alias("turns"))  # the turns of one section and those before it
+    pieces = views.select(
+        "talk", "perspective", "turn", "speaker", "said", own.alias("own"),
+        F.concat(F.lit(OPEN), header, F.lit("\n")).alias("head"), F.concat("said", F.lit(CLOSE)).alias("body"),
     )
-    is_new = lambda t: t["position"] >= F.col("section") * section_turns
-    new = F.filter("turns", is_new)
-    speakers = F.array_distinct(F.transform(new, lambda t: t["speaker"]))
-    views = sections.withColumns({"n_turns": F.size(new), "conv_id": F.col("talk.conv_id")}).withColumn(
-        "perspective", F.explode(F.array_sort(F.filter(speakers, lambda s: s != "system")))
+    order = Window.partitionBy("talk", "perspective").orderBy(F.coalesce("turn", F.lit(0)), "turn", "speaker", "said")
+    before = F.sum(F.length("head") + F.length("body")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    examples = (
+        pieces.withColumn("start", F.coalesce(before, F.lit(0)).cast("int"))
+        .groupBy("talk", "perspective")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "head", "body", "own"))).alias("pieces"))
     )
-
-    def piece(t):
-        own = t["speaker"].eqNullSafe(F.col("perspective"))
-        header = (
-            F.when(own, F.lit("assistant"))
-            .when(t["speaker"] == "system", F.lit("system"))
-            .otherwise(F.concat(F.lit("user name="), F.coalesce(t["speaker"], F.lit("unknown"))))
-        )
-        return F.struct(
-            F.concat(F.lit(OPEN), header, F.lit("\n")).alias("head"),
-            F.concat(t["said"], F.lit(CLOSE)).alias("body"),
-            (own & is_new(t)).alias("trained"),
-        )
-
-    pieces = views.withColumn("pieces", F.transform("turns", piece))
-    length = F.transform("pieces", lambda p: F.length(p["head"]) + F.length(p["body"]))
-    measured = pieces.withColumn("lengths", length)
-
-    def span(p, i):
-        before = F.aggregate(F.slice("lengths", 1, i), F.lit(0), lambda a, n: a + n)
-        return F.when(p["trained"], F.struct((before + F.length(p["head"])).alias("start"), F.length(p["body"]).alias("length")))
-
-    return measured.select(
-        "conv_id", "section", "perspective", "n_turns",
+    span = lambda p: F.struct((p["start"] + F.length(p["head"])).alias("start"), F.length(p["body"]).alias("length"))
+    return examples.select(
+        F.col("talk.conv_id").alias("conv_id"), "perspective", F.size("pieces").alias("n_turns"),
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "").alias("text"),
-        F.filter(F.transform("pieces", span), lambda s: s.isNotNull()).alias("mask"),
+        F.transform(F.filter("pieces", lambda p: p["own"]), span).alias("mask"),
     )
 
 

@@ -231,8 +231,9 @@ def test_chat_perspectives(spark):
 
 def test_long_conversations_are_cut_into_sections(spark):
     turns = spark.range(200).selectExpr("1L conv_id", "id turn", "if(id % 2 = 0, 'a', 'b') role", "'t' text")
-    rows = rotate_perspectives(turns, section_turns=50).collect()
-    assert len(rows) == 8 and {r.n_turns for r in rows} == {50}
+    rows = rotate_perspectives(turns).collect()
+    assert len(rows) == 2 and {r.n_turns for r in rows} == {200}
+    assert all(r.text.count("<|start|>") == 200 and len(r.mask) == 100 for r in rows)
 
 
 def test_only_named_speakers_get_a_perspective(spark):
@@ -247,22 +248,17 @@ def test_only_named_speakers_get_a_perspective(spark):
 
 
 def test_later_sections_open_with_their_scene_and_what_was_said_before(spark):
-    """A made-up talk of 100 turns with gaps in its numbering; the scene is set at the start and changes."""
+    """A made-up talk of 100 turns with gaps in its numbering; the scene is set at the start and changes.
+    Whatever part of it is looked at, all scenes and turns before it are shown."""
     scenes = {0, 1, 23, 45, 71}
     said = [(1, 3 * i, "system" if i in scenes else "ab"[i % 2], f"t{i}") for i in range(100)]
-    rows = rotate_perspectives(
-        spark.createDataFrame(said, "conv_id bigint, turn bigint, role string, text string"), section_turns=10, context_turns=4
-    ).collect()
-    assert len(rows) == 20
+    rows = rotate_perspectives(spark.createDataFrame(said, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert sorted(r.perspective for r in rows) == ["a", "b"]
     for r in rows:
-        start = 10 * r.section
-        shown = [int(t) for t in re.findall(r"^t(\d+)<", r.text, re.M)]
-        assert shown == sorted(set(shown)) and shown[-r.n_turns :] == list(range(start, start + 10))
-        before = set(shown[: -r.n_turns])
-        recent, latest = set(range(max(start - 4, 0), start)), {max((i for i in scenes if i < start), default=0)}
-        assert before >= ({0, 1} | recent | latest if start else set()) and before - recent <= scenes
+        assert [int(t) for t in re.findall(r"^t(\d+)<", r.text, re.M)] == list(range(100)) and r.n_turns == 100
+        assert [int(t) for t in re.findall(r"system\nt(\d+)<", r.text)] == sorted(scenes)
         trained = [r.text[m.start : m.start + m.length] for m in r.mask]
-        assert trained == [f"t{i}<|end|>\n" for i in range(start, start + 10) if i not in scenes and "ab"[i % 2] == r.perspective]
+        assert trained == [f"t{i}<|end|>\n" for i in range(100) if i not in scenes and "ab"[i % 2] == r.perspective]
 
 
 def test_token_counts_equal_the_tokenizer(spark, random_texts):
