@@ -67,6 +67,15 @@ def test_search_reads_matching_entries_only(spark, small_dir, tmp_path):
     assert "dynamicpruning" in plan  # rows are read from the parts that hold a candidate
 
 
+def test_pieces_are_not_gathered_in_memory(spark):
+    """Only the texts are made distinct; nothing aggregates the many pieces cut from them."""
+    rows = spark.createDataFrame([(1, 0, ["anna", "nan"]), (1, 0, ["anna", "nan"])], "key long, part int, texts array<string>")
+    found = search_index.pieces_of(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[: plan.index("Generate")]
+    assert sorted(r.piece for r in found.collect()) == ["a", "an", "ann", "n", "na", "nan", "nna"]
+
+
 def test_last_earlier_rate_counts(spark, tmp_path):
     at = lambda day, hour, minute=0: datetime(2025, 1, day, hour, minute)
     rows = [
